@@ -1,0 +1,17 @@
+"""Bring a small configuration table to the driver, with a size guard.
+
+Rule lists and label dictionaries become literal Spark expressions (a CASE
+chain, a literal map), which keeps the per-row work inside generated code and
+needs no join. Only tables whose size is bounded by configuration qualify.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+
+
+def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; expected a small table")
+    return rows
