@@ -42,20 +42,12 @@ def facet_filter(
     return df.filter(facet_predicate(selection, ignore))
 
 
-def facet_options(
-    df: DataFrame,
-    facets: Sequence[str],
-    labels: Mapping[str, Mapping[str, str]] | None = None,
-    unordered: Sequence[str] = (),
-) -> DataFrame:
-    """Distinct non-NULL values of several facet columns in one scan.
+def facet_values(df: DataFrame, facets: Sequence[str]) -> DataFrame:
+    """Distinct non-NULL ``facet, value, num`` triples of several facet columns.
 
-    Output ``facet, value, label, position``: ``value`` is the value's text,
-    ``label`` its display label (from ``labels[facet]``, else the value), and
-    ``position`` the 1-based rank in ascending order (numbers numerically,
-    text by code point), NULL for facets in ``unordered``.
+    ``value`` is the value's text and ``num`` its numeric value for numeric
+    columns (NULL otherwise), kept for ordering. One scan covers every facet.
     """
-    labels = labels or {}
     types = {f.name: f.dataType for f in df.schema.fields}
     packed = F.array(
         *[
@@ -71,12 +63,26 @@ def facet_options(
             for name in facets
         ]
     )
-    values = (
+    return (
         df.select(F.explode(packed).alias("o"))
         .select("o.facet", "o.value", "o.num")
         .filter(F.col("value").isNotNull())
         .distinct()
     )
+
+
+def label_and_rank(
+    values: DataFrame,
+    labels: Mapping[str, Mapping[str, str]] | None = None,
+    unordered: Sequence[str] = (),
+) -> DataFrame:
+    """``facet, value, label, position`` from distinct :func:`facet_values` rows.
+
+    ``label`` comes from ``labels[facet]``, else the value; ``position`` is the
+    1-based rank in ascending order (numbers numerically, text by code point),
+    NULL for facets in ``unordered``.
+    """
+    labels = labels or {}
     label = F.col("value")
     for name, mapping in labels.items():
         label = F.when(F.col("facet") == name, decode(F.col("value"), dict(mapping))).otherwise(label)
@@ -88,3 +94,14 @@ def facet_options(
         label.alias("label"),
         position.cast("int").alias("position"),
     )
+
+
+def facet_options(
+    df: DataFrame,
+    facets: Sequence[str],
+    labels: Mapping[str, Mapping[str, str]] | None = None,
+    unordered: Sequence[str] = (),
+) -> DataFrame:
+    """Option lists of several facet columns: :func:`facet_values`, then
+    :func:`label_and_rank`."""
+    return label_and_rank(facet_values(df, facets), labels, unordered)

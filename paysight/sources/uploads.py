@@ -61,18 +61,27 @@ def parse_value(raw: Column, name: str) -> tuple[Column, Column]:
 
 
 def upload_headers(lines: DataFrame) -> DataFrame:
-    """One row per upload: ``upload_id, header_no, header`` (column names)."""
+    """One row per upload: ``upload_id, header_no, header_line`` (its line with
+    the smallest line_no)."""
     return lines.groupBy("upload_id").agg(
         F.min("line_no").alias("header_no"),
-        F.min_by("line", "line_no").alias("_header_line"),
-    ).select("upload_id", "header_no", split_fields(F.col("_header_line")).alias("header"))
+        F.min_by("line", "line_no").alias("header_line"),
+    )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every non-blank data line with its parsed columns and a refusal ``reason``
-    (NULL for a good line)."""
-    headers = upload_headers(lines)
-    data = lines.join(headers, "upload_id").filter(
+    (NULL for a good line).
+
+    ``headers`` (from :func:`upload_headers`) defaults to the headers found in
+    ``lines``; lines of uploads without a header are left out.
+    """
+    if headers is None:
+        headers = upload_headers(lines)
+    parsed_headers = headers.select(
+        "upload_id", "header_no", split_fields(F.col("header_line")).alias("header")
+    )
+    data = lines.join(parsed_headers, "upload_id").filter(
         (F.col("line_no") != F.col("header_no")) & ~F.col("line").rlike(BLANK_PATTERN)
     )
     data = data.withColumn("_fields", split_fields(F.col("line")))
