@@ -113,8 +113,8 @@ def iqr_outlier_filter(
 
 def exclude_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     """Remove rows whose column equals one of ``values``; NULL stays."""
-    hit = F.col(column).isin(list(values))
-    return df.filter(~F.coalesce(hit, F.lit(False)))
+    c = F.col(column)
+    return df.filter(c.isNull() | ~c.isin(list(values)))
 
 
 def exclude_matching(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:

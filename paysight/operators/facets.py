@@ -30,7 +30,8 @@ def facet_predicate(
         elif len(values) == 0:
             test = F.lit(False)
         else:
-            test = F.coalesce(c.isin(list(values)), F.lit(False))
+            # Two-valued (NULL gives False) and still pushed to the scan.
+            test = c.isNotNull() & c.isin(list(values))
         pred = pred & test
     return pred
 
