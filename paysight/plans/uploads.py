@@ -19,10 +19,15 @@ def parse_uploads(
     """``(good rows, refused lines)``; each is written when a path is given."""
     classified = classify_lines(lines)
     good, bad = good_rows(classified), quarantine(classified)
+    if landing_path is None and quarantine_path is None:
+        return good, bad
+    # Both outputs come from one parse: keep it while the two writes run.
+    classified.persist()
     if landing_path is not None:
         good.write.mode("errorifexists").parquet(landing_path)
     if quarantine_path is not None:
         bad.write.mode("errorifexists").parquet(quarantine_path)
+    classified.unpersist()
     return good, bad
 
 

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from paysight.schema import UPLOAD_COLUMNS, response_type
 
 # One field followed by a comma; each line gets a trailing comma first.
-FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
+# Possessive quantifiers match runs of characters without backtracking, so
+# long fields (titles of thousands of characters) cannot exhaust the stack.
+FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
 BLANK_PATTERN = r"^\s*$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
@@ -89,7 +91,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     failures = []
     for name in UPLOAD_COLUMNS:
         pos = F.array_position(F.col("header"), F.lit(name))
-        raw = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
+        raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
         typed, failed = parse_value(raw, name)
         out.append(typed.alias(name))
         failures.append(F.when(failed, F.struct(pos.alias("pos"), F.lit(name).alias("name"))))
