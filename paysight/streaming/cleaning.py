@@ -2,10 +2,10 @@
 
 Fences depend on every value of a country, so one new row may change which
 earlier rows of its country survive. The job therefore keeps every received
-(loaded, faceted) row in a *store* partitioned by batch and by a hash bucket
-of the country, and after each batch recomputes the cleaned rows of the
-buckets the batch touched, from all their stored rows, replacing exactly
-those buckets of the cleaned table. Buckets the batch did not touch keep
+(loaded, faceted) row in a *store* partitioned by a hash bucket of the
+country and by batch, and after each batch recomputes the cleaned rows of
+the buckets the batch touched, from all their stored rows, appending a new
+version of exactly those buckets of the cleaned table. Buckets the batch did not touch keep
 their rows, so a batch costs the rows of its countries, not the whole table.
 
 For the headline figures each bucket also keeps a small summary: a
@@ -28,15 +28,15 @@ from paysight.schema import CATEGORY, CLEANED_COLUMNS, COUNTRY, MEASURE
 from paysight.streaming.responses import _start
 from paysight.streaming.sources import response_stream
 from paysight.streaming.tables import (
-    BATCH,
     BUCKET,
-    MARKER,
+    append_bucket_versions,
+    append_version,
     bucket_ids,
-    read_if_exists,
-    read_batch_partition,
-    read_live,
-    replace_buckets,
-    write_batch_partition,
+    bucket_of,
+    new_run_id,
+    read_buckets,
+    read_log,
+    read_result,
 )
 
 DEFAULT_BUCKETS = 64
@@ -56,43 +56,36 @@ class CleaningTables:
 
 
 def refresh_cleaned(
-    batch: DataFrame, batch_id: int, tables: CleaningTables, rules: KeywordRules,
+    batch: DataFrame, batch_id: int, run_id: str, tables: CleaningTables, rules: KeywordRules,
     n_buckets: int, with_kpis: bool,
 ) -> None:
     spark = batch.sparkSession
-    faceted = select_rows(load_salaries(batch), ALL)
-    write_batch_partition(
-        faceted.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(COUNTRY)), F.lit(n_buckets)).cast("int")),
-        tables.store,
-        batch_id,
-        partition_by=[BUCKET],
-    )
-    touched = bucket_ids(read_batch_partition(spark, tables.store, batch_id), n_buckets)
-    if not touched:
+    faceted = select_rows(load_salaries(batch), ALL).withColumn(BUCKET, bucket_of([COUNTRY], n_buckets))
+    append_version(faceted, tables.store, batch_id, run_id, partition_by=[BUCKET])
+    touched = bucket_ids(read_log(spark, tables.store, batch_id), n_buckets)
+    if touched:
+        rows = read_log(spark, tables.store, buckets=touched)
+        cleaned = clean_selected(rows, rules).select(*CLEANED_COLUMNS, BUCKET)
+        append_bucket_versions(cleaned, touched, tables.cleaned, batch_id, run_id)
         if with_kpis:
-            write_kpis(spark, tables)
-        return
-    touched_df = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-    rows = spark.read.parquet(tables.store).filter(F.col(BUCKET).isin(touched)).drop(BATCH)
-    cleaned = clean_selected(rows, rules).select(*CLEANED_COLUMNS, BUCKET)
-    replace_buckets(cleaned, touched_df, tables.cleaned)
+            fresh = read_buckets(spark, tables.cleaned, touched, keep_bucket=True)
+            values = (
+                fresh.filter(F.col(MEASURE).isNotNull())
+                .groupBy(BUCKET, MEASURE)
+                .agg(F.count(F.lit(1)).alias("n"))
+            )
+            append_bucket_versions(values, touched, tables.values, batch_id, run_id)
+            kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("key")) for k, c in KEY_KINDS.items()])
+            keys = (
+                fresh.select(BUCKET, F.explode(kinds).alias("k"))
+                .select(BUCKET, "k.kind", "k.key")
+                .filter(F.col("key").isNotNull())
+                .distinct()
+            )
+            append_bucket_versions(keys, touched, tables.keys, batch_id, run_id)
     if with_kpis:
-        fresh = spark.read.parquet(tables.cleaned).filter(F.col(BUCKET).isin(touched) & ~F.col(MARKER))
-        values = (
-            fresh.filter(F.col(MEASURE).isNotNull())
-            .groupBy(BUCKET, MEASURE)
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        replace_buckets(values, touched_df, tables.values)
-        kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("key")) for k, c in KEY_KINDS.items()])
-        keys = (
-            fresh.select(BUCKET, F.explode(kinds).alias("k"))
-            .select(BUCKET, "k.kind", "k.key")
-            .filter(F.col("key").isNotNull())
-            .distinct()
-        )
-        replace_buckets(keys, touched_df, tables.keys)
-        write_kpis(spark, tables)
+        figures = kpis_from_summaries(read_buckets(spark, tables.values), read_buckets(spark, tables.keys), spark)
+        append_version(figures, tables.kpis, batch_id, run_id)
 
 
 def kpis_from_summaries(values: DataFrame | None, keys: DataFrame | None, spark: SparkSession) -> DataFrame:
@@ -117,14 +110,6 @@ def kpis_from_summaries(values: DataFrame | None, keys: DataFrame | None, spark:
     )
 
 
-def write_kpis(spark: SparkSession, tables: CleaningTables) -> None:
-    values = read_if_exists(spark, tables.values)
-    keys = read_if_exists(spark, tables.keys)
-    values = None if values is None else values.filter(~F.col(MARKER)).drop(MARKER, BUCKET)
-    keys = None if keys is None else keys.filter(~F.col(MARKER)).drop(MARKER, BUCKET)
-    kpis_from_summaries(values, keys, spark).write.mode("overwrite").parquet(tables.kpis)
-
-
 def start_clean_salaries(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, rules: KeywordRules,
     max_files: int | None = None, available_now: bool = True,
@@ -133,17 +118,18 @@ def start_clean_salaries(
     """Maintain the cleaned rows (and, with ``with_kpis``, the headline figures)
     under ``out_dir`` as responses arrive in ``source``."""
     tables = CleaningTables(out_dir)
+    run_id = new_run_id()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        refresh_cleaned(batch, batch_id, tables, rules, n_buckets, with_kpis)
+        refresh_cleaned(batch, batch_id, run_id, tables, rules, n_buckets, with_kpis)
 
     writer = response_stream(spark, source, max_files).writeStream.foreachBatch(refresh)
     return _start(writer, checkpoint, available_now)
 
 
 def read_cleaned_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_live(spark, CleaningTables(out_dir).cleaned).select(*CLEANED_COLUMNS)
+    return read_buckets(spark, CleaningTables(out_dir).cleaned).select(*CLEANED_COLUMNS)
 
 
 def read_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(CleaningTables(out_dir).kpis)
+    return read_result(spark, CleaningTables(out_dir).kpis)

@@ -10,9 +10,8 @@ A header is final when
   ``received_at`` order and all lines of an upload share one ``received_at``,
   so the upload is complete.
 
-Every table is written one partition per batch, replacing what an earlier
-attempt of the same batch wrote; a replay after a failure or restart
-therefore neither loses nor repeats lines.
+Every table is a per-batch log read one run per batch, so a batch that runs
+again after a stop neither loses nor repeats lines.
 """
 
 from __future__ import annotations
@@ -24,11 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paysight.sources.uploads import LINE_COLUMNS, classify_lines, good_rows, quarantine
 from paysight.streaming.responses import _start
 from paysight.streaming.sources import upload_line_stream
-from paysight.streaming.tables import (
-    BATCH,
-    read_if_exists,
-    write_batch_partition,
-)
+from paysight.streaming.tables import append_version, new_run_id, read_log
 
 FIRST_LINE_NO = 1
 HEADER_COLUMNS = ["upload_id", "header_no", "header_line"]
@@ -43,26 +38,25 @@ class UploadTables:
         self.marks = f"{out_dir}/received_marks"
 
 
-def _all(spark: SparkSession, path: str, columns: list[str], ddl: str) -> DataFrame:
-    table = read_if_exists(spark, path)
+def _headers(spark: SparkSession, path: str, until: int) -> DataFrame:
+    """Final headers found by batches up to ``until``."""
+    table = read_log(spark, path, until=until)
     if table is None:
-        return spark.createDataFrame([], ddl)
-    return table.select(*columns)
+        return spark.createDataFrame([], "upload_id bigint, header_no int, header_line string")
+    return table.select(*HEADER_COLUMNS).dropDuplicates(["upload_id"])
 
 
-def refresh_uploads(batch: DataFrame, batch_id: int, tables: UploadTables) -> None:
+def refresh_uploads(batch: DataFrame, batch_id: int, run_id: str, tables: UploadTables) -> None:
     spark = batch.sparkSession
-    lines = batch.select(*LINE_COLUMNS)
-    write_batch_partition(lines.agg(F.max("received_at").alias("received_at")), tables.marks, batch_id)
-    high_water = spark.read.parquet(tables.marks).filter(F.col(BATCH) <= batch_id).agg(
-        F.max("received_at").alias("high_water")
-    )
-    carried = read_if_exists(spark, tables.pending)
+    arrived = batch.select(*LINE_COLUMNS)
+    append_version(arrived.agg(F.max("received_at").alias("received_at")), tables.marks, batch_id, run_id)
+    high_water = read_log(spark, tables.marks, until=batch_id).agg(F.max("received_at").alias("high_water"))
+    lines = arrived
+    carried = read_log(spark, tables.pending, batch_id=batch_id - 1)
     if carried is not None:
-        lines = lines.unionByName(
-            carried.filter(F.col(BATCH) == batch_id - 1).select(*LINE_COLUMNS)
-        )
-    known = _all(spark, tables.headers, HEADER_COLUMNS, "upload_id bigint, header_no int, header_line string")
+        lines = lines.unionByName(carried.select(*LINE_COLUMNS))
+    # Headers found by earlier batches; this batch's own are written next.
+    known = _headers(spark, tables.headers, batch_id - 1)
     open_lines = lines.join(known.select("upload_id"), "upload_id", "left_anti")
     finished = (
         open_lines.groupBy("upload_id")
@@ -75,13 +69,12 @@ def refresh_uploads(batch: DataFrame, batch_id: int, tables: UploadTables) -> No
         .filter((F.col("header_no") == FIRST_LINE_NO) | (F.col("_received") < F.col("high_water")))
         .select(*HEADER_COLUMNS)
     )
-    write_batch_partition(finished, tables.headers, batch_id)
-    headers = _all(spark, tables.headers, HEADER_COLUMNS, "upload_id bigint, header_no int, header_line string")
-    headers = headers.dropDuplicates(["upload_id"])
+    append_version(finished, tables.headers, batch_id, run_id)
+    headers = _headers(spark, tables.headers, batch_id)
     classified = classify_lines(lines, headers)
-    write_batch_partition(good_rows(classified), tables.landing, batch_id)
-    write_batch_partition(quarantine(classified), tables.quarantine, batch_id)
-    write_batch_partition(lines.join(headers.select("upload_id"), "upload_id", "left_anti"), tables.pending, batch_id)
+    append_version(good_rows(classified), tables.landing, batch_id, run_id)
+    append_version(quarantine(classified), tables.quarantine, batch_id, run_id)
+    append_version(lines.join(headers.select("upload_id"), "upload_id", "left_anti"), tables.pending, batch_id, run_id)
 
 
 def start_ingest_uploads(
@@ -91,17 +84,18 @@ def start_ingest_uploads(
     """Parse arriving upload lines into ``out_dir/landing`` (good rows) and
     ``out_dir/quarantine`` (refused lines with their reason)."""
     tables = UploadTables(out_dir)
+    run_id = new_run_id()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        refresh_uploads(batch, batch_id, tables)
+        refresh_uploads(batch, batch_id, run_id, tables)
 
     writer = upload_line_stream(spark, source, max_files).writeStream.foreachBatch(refresh)
     return _start(writer, checkpoint, available_now)
 
 
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(UploadTables(out_dir).landing).drop(BATCH)
+    return read_log(spark, UploadTables(out_dir).landing)
 
 
 def read_quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(UploadTables(out_dir).quarantine).drop(BATCH)
+    return read_log(spark, UploadTables(out_dir).quarantine)
