@@ -87,9 +87,9 @@ def label_and_rank(
     label = F.col("value")
     for name, mapping in labels.items():
         label = F.when(F.col("facet") == name, decode(F.col("value"), dict(mapping))).otherwise(label)
-    order = Window.partitionBy("facet").orderBy(F.col("num").asc_nulls_last(), F.col("value"))
-    position = F.when(~F.col("facet").isin(list(unordered) or [""]), F.row_number().over(order))
-    return values.select(
+    ranked = rank_within(values, "facet", [F.col("num").asc_nulls_last(), F.col("value").asc()])
+    position = F.when(~F.col("facet").isin(list(unordered) or [""]), F.col("_rank"))
+    return ranked.select(
         "facet",
         "value",
         label.alias("label"),
@@ -97,6 +97,32 @@ def label_and_rank(
     )
 
 
+def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "_rank") -> DataFrame:
+    """1-based row number of each row within its ``group`` by ``order``,
+    without putting a whole group into one task.
+
+    A global sort range-partitions the rows; each sorted partition counts its
+    rows per group, the small table of counts gives every (partition, group)
+    slice its offset, and rows are numbered inside their slice. A slice is at
+    most one sorted partition, so the work per task is bounded by the
+    partition size however large a group grows. The sorted, tagged rows are
+    checkpointed (to the shared checkpoint folder) so that the offsets and
+    the numbering read one and the same sort; the table of offsets has one
+    row per sorted partition and group, which bounds the broadcast.
+    """
+    sorted_rows = df.orderBy(F.col(group), *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    counts = sorted_rows.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part", group).orderBy(*order)
+    numbered = sorted_rows.withColumn("_i", F.row_number().over(within))
+    return (
+        numbered.join(F.broadcast(offsets), ["_part", group])
+        .withColumn(name, F.col("_offset") + F.col("_i"))
+        .drop("_part", "_offset", "_i")
+    )
+
+
 def facet_options(
     df: DataFrame,
     facets: Sequence[str],

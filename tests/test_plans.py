@@ -5,7 +5,8 @@ import pytest
 
 from paysight.plans import dashboard as d
 from paysight.plans import saved_views as sv
-from paysight.plans.salaries import Selection, clean_salaries, read_loaded, Dictionaries
+from paysight.operators.facets import facet_values, rank_within
+from paysight.plans.salaries import FACET_COLUMNS, Dictionaries, Selection, clean_salaries, read_loaded
 
 PY_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 
@@ -28,8 +29,8 @@ def test_no_python_evaluation(spark, folder, job):
     assert not [n for n in PY_NODES if n in plan]
 
 
-def test_facet_options_reads_only_facet_columns(spark, folder):
-    plan = plan_of(d.facet_options(spark, folder))
+def test_facet_values_read_only_facet_columns(spark, folder):
+    plan = plan_of(facet_values(read_loaded(spark, folder), FACET_COLUMNS))
     schema_line = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "salary_in_usd" not in schema_line and "job_title" in schema_line
 
@@ -49,3 +50,12 @@ def test_top_k_is_not_a_global_sort(spark, folder):
 def test_country_dimension_is_broadcast(spark, folder):
     plan = d.country_salary_map(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan.lower()
+
+
+def test_ranking_spans_sorted_partitions(spark):
+    df = spark.range(0, 5000).selectExpr("CAST(id % 3 AS STRING) AS g", "id").repartition(7)
+    ranked = rank_within(df, "g", [df["id"].desc()])
+    got = {(r.g, r.id): r._rank for r in ranked.collect()}
+    for g in "012":
+        ids = sorted((i for (gg, i) in got if gg == g), reverse=True)
+        assert [got[(g, i)] for i in ids] == list(range(1, len(ids) + 1))
