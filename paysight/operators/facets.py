@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysight.functions.labels import decode
+from paysight.session import checkpoint_dir
 
 
 def facet_predicate(
@@ -110,6 +111,7 @@ def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str =
     the numbering read one and the same sort; the table of offsets has one
     row per sorted partition and group, which bounds the broadcast.
     """
+    checkpoint_dir(df.sparkSession)
     sorted_rows = df.orderBy(F.col(group), *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = sorted_rows.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

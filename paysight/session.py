@@ -6,6 +6,7 @@ the cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,12 +42,18 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: intermediate tables and stream checkpoints must
-    live on storage every executor and a restarted driver can reach.
+    On a cluster it must be set: intermediate tables and stream checkpoints
+    must live on storage every executor and a restarted driver can reach, so
+    an unset value raises. A local-mode session (one machine, where a local
+    folder is shared by every task) that has none gets a fresh temporary
+    folder, which is also set as its checkpoint folder.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="paysight-")
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder"
