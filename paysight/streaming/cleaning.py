@@ -25,7 +25,7 @@ from paysight.functions.classify import KeywordRules
 from paysight.operators.summaries import amount_columns
 from paysight.plans.salaries import ALL, clean_selected, load_salaries, select_rows
 from paysight.schema import CATEGORY, CLEANED_COLUMNS, COUNTRY, MEASURE
-from paysight.streaming.responses import _start
+from paysight.streaming.responses import start_query
 from paysight.streaming.sources import response_stream
 from paysight.streaming.tables import (
     BUCKET,
@@ -124,7 +124,7 @@ def start_clean_salaries(
         refresh_cleaned(batch, batch_id, run_id, tables, rules, n_buckets, with_kpis)
 
     writer = response_stream(spark, source, max_files).writeStream.foreachBatch(refresh)
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_cleaned_table(spark: SparkSession, out_dir: str) -> DataFrame:

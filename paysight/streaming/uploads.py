@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysight.sources.uploads import LINE_COLUMNS, classify_lines, good_rows, quarantine
-from paysight.streaming.responses import _start
+from paysight.streaming.responses import start_query
 from paysight.streaming.sources import upload_line_stream
 from paysight.streaming.tables import append_version, new_run_id, read_log
 
@@ -90,7 +90,7 @@ def start_ingest_uploads(
         refresh_uploads(batch, batch_id, run_id, tables)
 
     writer = upload_line_stream(spark, source, max_files).writeStream.foreachBatch(refresh)
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
