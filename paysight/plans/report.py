@@ -1,8 +1,10 @@
 """Every dashboard panel for one selection.
 
-The cleaned rows are computed once and kept (``persist``) while the panels
-are derived from them; ``release()`` frees them. ``long_form()`` stacks the
-aggregate panels into one ``panel, key, metric, value`` table.
+The cleaned rows are computed once and written to a table in the shared
+checkpoint folder; every panel reads that table. This cuts the lineage (a
+lost executor recomputes nothing upstream of the table) and keeps no cache
+alive in the session. ``long_form()`` stacks the aggregate panels into one
+``panel, key, metric, value`` table.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from paysight.operators.summaries import histogram, with_share
 from paysight.plans.dashboard import TOP_K, _kpis, top_categories, top_titles
 from paysight.plans.salaries import ALL, Dictionaries, Selection, clean_salaries, read_loaded
 from paysight.schema import CATEGORY, COUNTRY, MEASURE
+from paysight.session import new_shared_path
 from paysight.sources.tables import read_country_codes
 
 
@@ -33,7 +36,9 @@ class SalaryReport:
     ):
         self.dicts = Dictionaries.load(spark, root)
         loaded = read_loaded(spark, root)
-        self.cleaned = clean_salaries(loaded, self.dicts, selection).persist()
+        path = new_shared_path(spark, "report-cleaned")
+        clean_salaries(loaded, self.dicts, selection).write.mode("errorifexists").parquet(path)
+        self.cleaned = spark.read.parquet(path)
         # The map obeys every facet but the country; fences are per country,
         # so the country facet commutes with cleaning.
         self.map_rows = clean_salaries(loaded, self.dicts, selection, ignore=[COUNTRY])
@@ -41,9 +46,6 @@ class SalaryReport:
         self.category = category
         self.search = search
 
-    def release(self) -> None:
-        self.cleaned.unpersist()
-
     def panels(self) -> dict[str, DataFrame]:
         c = self.cleaned
         labels = self.dicts.labels
