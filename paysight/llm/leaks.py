@@ -126,6 +126,8 @@ def find_matches(words: Words, block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 def longest_matches(words: Words, block: Block, place: np.ndarray, suffix: np.ndarray):
     """Join windows that continue each other: (document word, suffix, length) of each run."""
+    if not len(place):
+        return place, suffix, place
     shift = place - block.start[suffix]
     order = np.lexsort((place, shift, block.owner[suffix]))
     place, suffix, shift = place[order], suffix[order], shift[order]
