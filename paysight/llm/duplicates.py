@@ -55,26 +55,32 @@ def shingle_codes(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray
     return mixed(codes), starts
 
 
-def _sum_counts(rows: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(x, np.uint32).astype(np.uint64) for x in rows["counts"])
-    total = np.minimum(total, 2**32 - 1).astype(np.uint32)
-    return pd.DataFrame(
-        {"slice": rows["slice"][:1], "part": rows["part"][:1], "counts": [total.tobytes()]}
-    )
+def _adder(kind: type):
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(x, kind).astype(np.uint64) for x in rows["counts"])
+        total = np.minimum(total, 2**32 - 1).astype(np.uint32)
+        return pd.DataFrame(
+            {"slice": rows["slice"][:1], "part": rows["part"][:1], "counts": [total.tobytes()]}
+        )
+
+    return add
 
 
 def bucket_counts(rows: DataFrame, codes_of, bits: int) -> np.ndarray:
     """How many codes of all rows fall into each of 2**bits buckets.
 
-    ``codes_of`` turns a batch into 64-bit codes. Tasks count for themselves;
-    their tables are added up in two steps of bounded groups.
+    ``codes_of`` turns a batch into arrays of 64-bit codes. Tasks count for
+    themselves, up to 255 in a bucket; their tables are added up in two steps
+    of bounded groups.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.uint32)
         for batch in batches:
-            np.add.at(counts, codes_of(batch) >> np.uint64(64 - bits), np.uint32(1))
+            for codes in codes_of(batch):
+                np.add.at(counts, codes >> np.uint64(64 - bits), np.uint32(1))
         if counts.any():
+            counts = np.minimum(counts, 255).astype(np.uint8)
             part = TaskContext.get().partitionId() // _PARTS_AT_ONCE
             for k, piece in enumerate(np.split(counts, _COUNT_PARTS)):
                 yield pa.RecordBatch.from_pydict(
@@ -87,8 +93,8 @@ def bucket_counts(rows: DataFrame, codes_of, bits: int) -> np.ndarray:
 
     schema = "slice int, part int, counts binary"
     counted = rows.mapInArrow(count, schema)
-    counted = counted.groupBy("slice", "part").applyInPandas(_sum_counts, schema)
-    counted = counted.groupBy("slice").applyInPandas(_sum_counts, schema)
+    counted = counted.groupBy("slice", "part").applyInPandas(_adder(np.uint8), schema)
+    counted = stored(counted.groupBy("slice").applyInPandas(_adder(np.uint32), schema), "counts")
     total = np.zeros((_COUNT_PARTS, (1 << bits) // _COUNT_PARTS), np.uint32)
     for k, counts in counted.select("slice", "counts").toLocalIterator():
         total[k] = np.frombuffer(counts, np.uint32)
@@ -182,7 +188,7 @@ def verified(
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
     texts = sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("text_code").alias("text_code"))
     texts = stored(texts, "wanted")
-    known = bucket_counts(texts.select("text_code"), _text_codes, COUNT_BITS) > 0
+    known = bucket_counts(texts.select("text_code"), lambda x: [_text_codes(x)], COUNT_BITS) > 0
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,9 +232,8 @@ def near_duplicates(
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_code"), "text")
 
-    def codes_of(batch: pa.RecordBatch) -> np.ndarray:
-        parts = [shingle_codes(x.column("text"), n_words)[0] for x in slices([batch], "text")]
-        return np.concatenate([np.zeros(0, np.uint64), *parts])
+    def codes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (shingle_codes(x.column("text"), n_words)[0] for x in slices([batch], "text"))
 
     counts = bucket_counts(texts.select("text"), codes_of, COUNT_BITS)
     levels = np.minimum(np.round(8 * np.log2(1.0 + counts)), 255).astype(np.uint8)
@@ -239,13 +244,13 @@ def near_duplicates(
     prefixes = known.select("set_id", "n", "shared", "prefix").dropDuplicates(["set_id"])
     entries = prefixes.select("set_id", "n", "shared", F.posexplode("prefix").alias("pos", "token"))
     entries = entries.withColumn("pos", F.col("pos") + 1)
+    frequent = entries.groupBy("token").count().filter("count > 1").select("token")
+    entries = stored(entries.join(frequent, "token"), "entries")
+
     # The most typical document has the fewest rarer shingles before a shared one.
     rank = F.col("pos").cast("bigint") * F.lit(1 << 40) + F.pmod("set_id", F.lit(1 << 40))
-    entries = entries.withColumn("rank", rank)
-    frequent = entries.groupBy("token").agg(F.count("*").alias("df"), F.min("rank").alias("first"))
-    entries = stored(entries.join(frequent.filter("df > 1"), "token").drop("df"), "entries")
-
-    typical = entries.filter(F.col("rank") == F.col("first"))
+    first = entries.groupBy("token").agg(F.min(rank).alias("first"))
+    typical = entries.join(first, "token").filter(rank == F.col("first"))
     near = typical.alias("a").join(
         entries.alias("b"),
         F.expr("a.token = b.token AND a.set_id != b.set_id") & _could_link("a", "b", percent),

@@ -11,8 +11,24 @@ from pyspark.sql import DataFrame
 from paysight.session import new_shared_path
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new path in the shared folder and read it back."""
-    path = new_shared_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to a new path in the shared folder and read it back.
+
+    Texts go to Python workers in small batches meanwhile, so that a worker
+    needs little memory.
+    """
+    spark = df.sparkSession
+    path = new_shared_path(spark, name)
+    before = spark.conf.get(BATCH_BYTES, None)
+    spark.conf.set(BATCH_BYTES, "4m")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_BYTES)
+        else:
+            spark.conf.set(BATCH_BYTES, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -99,7 +99,7 @@ def _codes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A polynomial hash of each word, from running sums over all bytes."""
     if not len(begin):
         return np.zeros(0, np.uint64)
-    up, down = _powers(1 << max(21, len(data).bit_length()))
+    up, down = _powers(1 << max(20, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
     return mixed((sums[end] - sums[begin]) * down[begin])
@@ -115,7 +115,7 @@ def word_codes(text: str, word_bytes: np.ndarray) -> np.ndarray:
 
 
 def slices(
-    batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20
+    batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches where their texts reach ``max_bytes``; a longer text stands alone."""
     for batch in batches:
