@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysight.llm.components import connected_components
@@ -156,11 +156,18 @@ def _sorted_sets(levels: np.ndarray, n_words: int, percent: int):
 
 
 def _could_link(a: str, b: str, percent: int) -> Column:
-    """Whether two prefix entries can belong to the first shared ones of a linked pair."""
+    """Whether two entries of a shared shingle leave room for a linked pair.
+
+    The sets share at most ``rank`` shingles up to this one, and at most those
+    that are left after it. The second test holds for the first shared ones,
+    as many as the pair needs.
+    """
+    left = f"least({a}.n - {a}.pos, {b}.n - {b}.pos)"
+    enough = f"* {100 + percent} >= {percent} * ({a}.n + {b}.n)"
     return F.expr(
         f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
-        f" AND (least({a}.n - {a}.pos, {b}.n - {b}.pos) + least({a}.shared, {b}.shared))"
-        f" * {100 + percent} >= {percent} * ({a}.n + {b}.n)"
+        f" AND ({left} + least({a}.rank, {b}.rank)) {enough}"
+        f" AND ({left} + least({a}.shared, {b}.shared)) {enough}"
     )
 
 
@@ -245,12 +252,14 @@ def near_duplicates(
     entries = prefixes.select("set_id", "n", "shared", F.posexplode("prefix").alias("pos", "token"))
     entries = entries.withColumn("pos", F.col("pos") + 1)
     frequent = entries.groupBy("token").count().filter("count > 1").select("token")
-    entries = stored(entries.join(frequent, "token"), "entries")
+    # Only shingles that others have too count for the rank within a set.
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy("pos")).alias("rank")
+    entries = stored(entries.join(frequent, "token").select("*", rank), "entries")
 
     # The most typical document has the fewest rarer shingles before a shared one.
-    rank = F.col("pos").cast("bigint") * F.lit(1 << 40) + F.pmod("set_id", F.lit(1 << 40))
-    first = entries.groupBy("token").agg(F.min(rank).alias("first"))
-    typical = entries.join(first, "token").filter(rank == F.col("first"))
+    order = F.col("pos").cast("bigint") * F.lit(1 << 40) + F.pmod("set_id", F.lit(1 << 40))
+    first = entries.groupBy("token").agg(F.min(order).alias("first"))
+    typical = entries.join(first, "token").filter(order == F.col("first"))
     near = typical.alias("a").join(
         entries.alias("b"),
         F.expr("a.token = b.token AND a.set_id != b.set_id") & _could_link("a", "b", percent),
