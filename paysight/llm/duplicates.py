@@ -159,8 +159,8 @@ def _could_link(a: str, b: str, percent: int) -> Column:
     """Whether two entries of a shared shingle leave room for a linked pair.
 
     The sets share at most ``rank`` shingles up to this one, and at most those
-    that are left after it. The second test holds for the first shared ones,
-    as many as the pair needs.
+    that are left after it. The last two tests hold for the last three of the
+    shared entries that the pair needs: the k-th of them has at least rank k.
     """
     left = f"least({a}.n - {a}.pos, {b}.n - {b}.pos)"
     enough = f"* {100 + percent} >= {percent} * ({a}.n + {b}.n)"
@@ -168,18 +168,22 @@ def _could_link(a: str, b: str, percent: int) -> Column:
         f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
         f" AND ({left} + least({a}.rank, {b}.rank)) {enough}"
         f" AND ({left} + least({a}.shared, {b}.shared)) {enough}"
+        f" AND least({a}.rank, {b}.rank) >= least({a}.shared, {b}.shared) - 2"
     )
 
 
 def _counted_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs that share as many prefix entries as the less demanding of them asks for."""
+    """Pairs that share as many prefix entries as the less demanding of them asks for.
+
+    Of these the last three are counted, or all if it asks for fewer.
+    """
     pair = entries.select(
         F.least("a.set_id", "b.set_id").alias("a"),
         F.greatest("a.set_id", "b.set_id").alias("b"),
         F.least("a.shared", "b.shared").alias("shared"),
     )
     counted = pair.groupBy("a", "b", "shared").count()
-    return counted.filter("count >= shared").select("a", "b")
+    return counted.filter("count >= least(shared, 3)").select("a", "b")
 
 
 def verified(
