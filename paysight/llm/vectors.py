@@ -113,7 +113,9 @@ def _compare(cosine: float):
         copies = [x["copies"].to_numpy() for x in (left, right)]
         counts = np.concatenate([links @ copies[1], copies[0] @ links])
         nodes = np.concatenate([left["node"], right["node"]])
-        roots = np.append(left["node"].to_numpy(), 0)[_roots(links)]
+        # In a block of its own, each vector is both a row and a column.
+        joined = links | np.eye(len(links), dtype=bool) if one else links
+        roots = np.append(left["node"].to_numpy(), 0)[_roots(joined)]
         found = counts > 0
         found[len(left) :] &= not one
         return pd.DataFrame({"node": nodes, "links": counts, "root": roots})[found]

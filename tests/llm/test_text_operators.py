@@ -110,8 +110,15 @@ def test_vectors_match_all_pairs(spark):
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     same = np.arange(len(unit)) % 2
     links = ((unit @ unit.T >= 0.93) & (same[:, None] == same)).sum(axis=1) - 1
-    got = {r.vec_id: r.n_links for r in vectors.near_vectors(frame).collect()}
+    found = vectors.near_vectors(frame).collect()
+    got = {r.vec_id: r.n_links for r in found}
     assert got == {**dict(enumerate(links.tolist())), 900: 0, 901: 0, 902: 0, 903: 0}
+    near = (unit @ unit.T >= 0.93) & (same[:, None] == same)
+    lowest = np.arange(len(unit))
+    for _ in unit:
+        lowest = np.where(near, lowest, len(unit)).min(axis=1)
+    groups = {r.vec_id: r.component_id for r in found if r.vec_id < 900}
+    assert groups == dict(enumerate(lowest.tolist()))
 
 
 def test_archives_return_every_page(spark, tmp_path):
