@@ -2,10 +2,10 @@
 null-safe exclusions.
 
 Outlier fences are computed per group with one aggregation (partial
-aggregation on the map side, one small row per group after the shuffle) and
-applied with an equi-join on the group key. The fence table has one row per
-group, so adaptive execution broadcasts it; when it is large the join falls
-back to a sort-merge join whose skewed partitions adaptive execution splits.
+aggregation on the map side, one small row per group after the shuffle),
+written to a table in the shared folder and joined on the group key. Spark
+knows the size of that table: it broadcasts a small one, so that the rows stay
+where they are, and splits hot groups when it has to shuffle for a large one.
 A window over the group would instead put each group's rows into one task.
 """
 
@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysight.session import written
+
 FENCE_COLUMNS = ["n_values", "q1", "q3", "lower", "upper"]
 
 
@@ -87,8 +89,11 @@ def fence_reason(value: Column) -> Column:
 def with_fence_reason(
     df: DataFrame, fences: DataFrame, by: Sequence[str], value: str
 ) -> DataFrame:
-    """``df`` with its group's fence columns and a ``reason`` column."""
-    joined = df.join(fences, on=list(by), how="left")
+    """``df`` with its group's fence columns and a ``reason`` column.
+
+    Computes the fences at once and writes them to the shared folder.
+    """
+    joined = df.join(written(fences, "fences"), on=list(by), how="left")
     return joined.withColumn("reason", fence_reason(F.col(value)))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins from
 # measured stage sizes (broadcasting small fence and lookup tables, splitting
@@ -64,3 +64,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_shared_path(spark: SparkSession, prefix: str) -> str:
     """A fresh, unused path under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, prefix: str) -> DataFrame:
+    """``df`` written to a new table in the shared folder and read back.
+
+    The planner knows the size of a written table, where it can only guess
+    that of an aggregate.
+    """
+    path = new_shared_path(df.sparkSession, prefix)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,6 +5,7 @@ import pytest
 
 from paysight.plans import dashboard as d
 from paysight.plans import saved_views as sv
+from paysight.operators.cleaning import iqr_outlier_filter
 from paysight.operators.facets import facet_values, rank_within
 from paysight.plans.salaries import FACET_COLUMNS, Dictionaries, Selection, clean_salaries, read_loaded
 
@@ -59,3 +60,42 @@ def test_ranking_spans_sorted_partitions(spark):
     for g in "012":
         ids = sorted((i for (gg, i) in got if gg == g), reverse=True)
         assert [got[(g, i)] for i in ids] == list(range(1, len(ids) + 1))
+
+
+@pytest.fixture
+def settings(spark):
+    """Sets session settings for one test."""
+    before = {}
+
+    def put(**values):
+        for name, value in values.items():
+            key = "spark.sql." + name.replace("__", ".")
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield put
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+def test_small_fences_leave_the_table_unshuffled(spark, folder, settings):
+    settings(autoBroadcastJoinThreshold="20KB")
+    plan = plan_of(iqr_outlier_filter(read_loaded(spark, folder), ["country"], "salary_in_usd"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_hot_countries_are_split_when_shuffled(spark, settings):
+    settings(
+        autoBroadcastJoinThreshold="-1", adaptive__autoBroadcastJoinThreshold="-1",
+        adaptive__skewJoin__skewedPartitionThresholdInBytes="10KB", adaptive__advisoryPartitionSizeInBytes="10KB",
+        adaptive__skewJoin__skewedPartitionFactor="1.5",
+    )
+    df = spark.range(0, 200_000, 1, 16).selectExpr(
+        "IF(id % 3 = 0, 'US', concat('C', id % 97)) AS country", "id % 1000 AS salary_in_usd"
+    )
+    kept = iqr_outlier_filter(df, ["country"], "salary_in_usd")
+    assert len(kept.collect()) == 200_000
+    assert "skew=true" in plan_of(kept)
