@@ -2,21 +2,18 @@
 
 Rules come from a table ``(rule_order, keyword, category)``. Several keywords
 may share one order; a row with a NULL keyword names the default category.
-The rules compile to one ``CASE WHEN`` over the lower-cased text, so each row
-is classified in generated code without a join.
+The keywords become one constant array that each text is tested against in
+order, so rows are classified without a join, whatever the number of rules.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysight.functions.small import collect_bounded
-
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class KeywordRules:
@@ -44,10 +41,8 @@ def rules_from_rows(rows) -> KeywordRules:
 
 
 def rules_from_table(rules: DataFrame) -> KeywordRules:
-    rows = collect_bounded(
-        rules.select("rule_order", "keyword", "category"), MAX_RULES, "title_rules"
-    )
-    return rules_from_rows(rows)
+    """The rules of a table that people keep by hand; it is read on the driver."""
+    return rules_from_rows(rules.select("rule_order", "keyword", "category").collect())
 
 
 def classify_keywords(col: Column | str, rules: KeywordRules) -> Column:
@@ -56,15 +51,16 @@ def classify_keywords(col: Column | str, rules: KeywordRules) -> Column:
     Keywords match anywhere, inside words too. A NULL input gives NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = F.lower(c)
-    expr = None
-    for _, category, keywords in rules.ordered:
-        hit = None
-        for kw in keywords:
-            test = text.contains(F.lit(kw))
-            hit = test if hit is None else (hit | test)
-        expr = F.when(hit, F.lit(category)) if expr is None else expr.when(hit, F.lit(category))
-    default = F.lit(rules.default).cast("string")
-    if expr is None:
-        return F.when(c.isNotNull(), default)
-    return F.when(c.isNotNull(), expr.otherwise(default))
+    pairs = [
+        {"keyword": keyword, "category": category}
+        for _, category, keywords in rules.ordered
+        for keyword in keywords
+    ]
+    listed = F.from_json(F.lit(json.dumps(pairs)), "array<struct<keyword:string,category:string>>")
+    # The one-element array lower-cases the text once, not for each keyword.
+    found = F.transform(
+        F.array(F.lower(c)),
+        lambda text: F.try_element_at(F.filter(listed, lambda r: text.contains(r["keyword"])), F.lit(1)),
+    )[0]
+    category = F.when(found.isNotNull(), found["category"]).otherwise(F.lit(rules.default).cast("string"))
+    return F.when(c.isNotNull(), category)

@@ -7,23 +7,18 @@ it stays JVM-side; an unknown code passes through as its own text.
 
 from __future__ import annotations
 
-from itertools import chain
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysight.functions.small import collect_bounded
-
-MAX_LABELS = 10_000
-
 
 def label_dict(code_labels: DataFrame, facet: str) -> dict[str, str]:
-    """The ``code -> label`` dictionary of one facet."""
-    rows = collect_bounded(
-        code_labels.filter(F.col("facet") == facet).select("code", "label"),
-        MAX_LABELS,
-        "code_labels",
-    )
+    """The ``code -> label`` dictionary of one facet.
+
+    The table holds display texts that people keep by hand; it is read on the driver.
+    """
+    rows = code_labels.filter(F.col("facet") == facet).select("code", "label").collect()
     out: dict[str, str] = {}
     for r in sorted(rows, key=lambda r: (r["code"], r["label"])):
         out.setdefault(r["code"], r["label"])
@@ -38,8 +33,9 @@ def invert(mapping: dict[str, str]) -> dict[str, str]:
     return out
 
 
-def _literal_map(mapping: dict[str, str]) -> Column:
-    return F.create_map(*[F.lit(x) for x in chain.from_iterable(sorted(mapping.items()))])
+def literal_map(mapping: dict[str, str]) -> Column:
+    """``mapping`` as one constant, of any size."""
+    return F.from_json(F.lit(json.dumps(mapping, sort_keys=True)), "map<string,string>")
 
 
 def decode(col: Column | str, mapping: dict[str, str]) -> Column:
@@ -50,7 +46,7 @@ def decode(col: Column | str, mapping: dict[str, str]) -> Column:
     text = (F.col(col) if isinstance(col, str) else col).cast("string")
     if not mapping:
         return text
-    return F.coalesce(F.try_element_at(_literal_map(mapping), text), text)
+    return F.coalesce(F.try_element_at(literal_map(mapping), text), text)
 
 
 def encode(col: Column | str, mapping: dict[str, str]) -> Column:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from paysight.functions.classify import classify_keywords, rules_from_table
+from paysight.functions.classify import classify_keywords, rules_from_rows, rules_from_table
 from paysight.functions.histogram import edges_value
 from paysight.functions.labels import decode, encode, encode_values, format_amount, label_dict
 from paysight.functions.text import row_matches
@@ -118,3 +118,13 @@ def test_search_reads_every_column_as_displayed(spark):
     assert ids("cafe") == []
     assert ids("") == [1, 2, 3]
     assert ids("3") == [1, 2, 3]
+
+
+def test_many_rules_and_labels(spark):
+    rules = rules_from_rows([(i, f"word{i:05}", f"class {i}") for i in range(10_001)] + [(10_001, None, "other")])
+    titles = spark.createDataFrame([("A Word10000",), ("word00007 word00003",), ("none",), (None,)], "t string")
+    got = [r[0] for r in titles.select(classify_keywords("t", rules)).collect()]
+    assert got == ["class 10000", "class 3", "other", None]
+    labels = {str(i): f"label {i}" for i in range(10_001)}
+    codes = spark.createDataFrame([(0,), (10_000,), (10_001,)], "c int")
+    assert [r[0] for r in codes.select(decode("c", labels)).collect()] == ["label 0", "label 10000", "10001"]
