@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pathlib import Path
+
 from helpers import rows
 from paysight.sources.csv_files import read_csv, write_csv
 
@@ -36,3 +38,33 @@ def test_round_trip_with_inferred_types(spark, tmp_path):
     assert [f.dataType.simpleString() for f in back.schema.fields][:2] == ["int", "string"] or \
         [f.dataType.simpleString() for f in back.schema.fields][:2] == ["bigint", "string"]
     assert sorted(r.title for r in back.collect() if r.title) == sorted(r[1] for r in ROWS if r[1])
+
+
+def test_fields_are_quoted_where_needed(spark, tmp_path):
+    path = tmp_path / "out"
+    write_csv(spark.createDataFrame([r for r in ROWS if r[0] in (1, 2, 3, 6)], SCHEMA).coalesce(1), str(path))
+    texts = sorted((p.read_text() for p in Path(path).glob("part-*")), key=len)
+    assert texts == [
+        "id,title,at,n\n",
+        "id,title,at,n\n"
+        '1,"He said ""hi"", twice",2024-01-02 03:04:05,1\n'
+        '2,"  padded  ",2024-01-02 03:04:05.25,\n'
+        "3,tab\there,,3\n"
+        "6,,2024-01-02 00:00:00,6\n",
+    ]
+
+
+def test_an_empty_table_keeps_its_columns(spark, tmp_path):
+    df = spark.createDataFrame([], SCHEMA)
+    write_csv(df, str(tmp_path / "out"))
+    back = read_csv(spark, str(tmp_path / "out"), df.schema)
+    assert back.columns == df.columns and back.count() == 0
+
+
+def test_files_with_another_column_order_line_up(spark, tmp_path):
+    folder = tmp_path / "a folder+more"
+    folder.mkdir()
+    (folder / "one.csv").write_text("first,second\na,b\n")
+    (folder / "two.csv").write_text("second,first\nd,c\n")
+    back = read_csv(spark, str(folder), spark.createDataFrame([], "first string, second string").schema)
+    assert rows(back) == [("a", "b"), ("c", "d")]
