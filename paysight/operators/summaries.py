@@ -46,27 +46,33 @@ def amount_columns() -> list[Column]:
     ]
 
 
+def approx_distinct(name: str, sketch_bits: int) -> Column:
+    """Approximate number of distinct values, from a HyperLogLog sketch of
+    ``2 ** sketch_bits`` cells at most. Few values are kept and counted exactly."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(name), F.lit(sketch_bits)))
+
+
 def kpi_summary(
     df: DataFrame,
     value: str,
     distinct: Sequence[str],
     by: Sequence[str] = (),
     approx_accuracy: int | None = None,
-    approx_rsd: float | None = None,
+    sketch_bits: int | None = None,
 ) -> DataFrame:
     """Mean, median, min and max of ``value`` (truncated, 0 when there is no
     value) and the distinct counts of ``distinct`` columns, per ``by`` group.
 
-    With no ``by`` the result is one row, also for empty input. ``approx_*``
-    switch the median to ``percentile_approx`` and the distinct counts to
-    HyperLogLog++ (``approx_count_distinct``).
+    With no ``by`` the result is one row, also for empty input. ``approx_accuracy``
+    switches the median to ``percentile_approx``, ``sketch_bits`` the distinct
+    counts to sketches of that size.
     """
     counts = []
     for name in distinct:
-        if approx_rsd is None:
+        if sketch_bits is None:
             counts.append(F.count_distinct(F.col(name)).alias(f"_n_{name}"))
         else:
-            counts.append(F.approx_count_distinct(F.col(name), approx_rsd).alias(f"_n_{name}"))
+            counts.append(approx_distinct(name, sketch_bits).alias(f"_n_{name}"))
     grouped = df.groupBy(*by) if by else df.groupBy()
     agg = grouped.agg(*amount_aggs(value, approx_accuracy), *counts)
     return agg.select(

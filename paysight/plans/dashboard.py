@@ -290,10 +290,10 @@ def salary_kpis(spark: SparkSession, root: str) -> DataFrame:
     return _kpis(_cleaned(spark, root))
 
 
-def _kpis(cleaned: DataFrame, by=(), approx_accuracy=None, approx_rsd=None) -> DataFrame:
+def _kpis(cleaned: DataFrame, by=(), approx_accuracy=None, sketch_bits=None) -> DataFrame:
     out = kpi_summary(
         cleaned, MEASURE, [COUNTRY, "job_title", CATEGORY], by,
-        approx_accuracy=approx_accuracy, approx_rsd=approx_rsd,
+        approx_accuracy=approx_accuracy, sketch_bits=sketch_bits,
     )
     return out.select(
         *by,

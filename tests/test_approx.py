@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from paysight.operators.summaries import approx_distinct
 from paysight.plans import approximate as ap
 from paysight.plans import dashboard as d
 
@@ -76,3 +77,9 @@ def test_approximate_title_counts(spark, folder):
     for r in ap.approx_title_counts_by_country(spark, folder).collect():
         n, t = exact[r.country]
         assert r.n_rows == n and close_count(r.n_titles, t)
+
+
+def test_small_distinct_counts_are_exact(spark):
+    values = spark.range(0, 2000 * 19).selectExpr("id % 2000 AS g", "concat('title ', id) AS title")
+    counts = values.union(values).groupBy("g").agg(approx_distinct("title", ap.SKETCH_BITS).alias("n"))
+    assert counts.filter("n != 19").count() == 0
