@@ -4,8 +4,8 @@ Each upload's header is its line with the smallest ``line_no``; the header
 names the columns, in any order, and may leave some out. Data lines are
 split into fields with one regular expression (JVM-side): a field is either
 double-quoted, where commas are literal and a doubled quote is one quote, or
-runs to the next comma. An unquoted empty field is NULL. Blank lines are
-skipped.
+runs to the next comma. An empty field is NULL, quoted or not. Blank lines
+are skipped.
 
 A line is refused when its field count differs from the header's
 (``field_count``), or when a non-empty field does not parse as its column's
@@ -36,11 +36,11 @@ PARSED_COLUMNS = ["upload_id", "line_no", "response_id", "submitted_at", "ingest
 def _unquote(f: Column) -> Column:
     quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
     inner = F.replace(f.substr(F.lit(2), F.length(f) - F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).when(f == F.lit(""), F.lit(None).cast("string")).otherwise(f)
+    return F.nullif(F.when(quoted, inner).otherwise(f), F.lit(""))
 
 
 def split_fields(line: Column) -> Column:
-    """CSV fields of one line, quotes removed; unquoted empty fields are NULL."""
+    """CSV fields of one line, quotes removed; empty fields are NULL."""
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, _unquote)
 

@@ -89,3 +89,13 @@ def test_newest_version_wins_and_merge_is_idempotent(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
     assert merged.columns == RESPONSE_COLUMNS
     assert merged.filter(F.col("response_id") == 1).first().ingested_at == later
+
+
+def test_quoted_empty_fields_are_null(spark):
+    # A made-up line whose text and number fields are quoted and empty.
+    line = '7,2024-05-01 10:00:00,"",SE,FT,"",100,USD,"",US,0,US,M'
+    lines = spark.createDataFrame([(1, 1, STANDARD, AT), (1, 2, line, AT)], lines_df(spark).schema)
+    good, bad = parse_uploads(lines)
+    row = good.first()
+    assert (row.work_year, row.job_title, row.salary_in_usd, row.salary) == (None, None, None, 100)
+    assert bad.count() == 0
