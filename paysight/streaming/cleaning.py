@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paysight.functions.classify import KeywordRules
 from paysight.operators.summaries import amount_columns
 from paysight.plans.salaries import ALL, clean_selected, load_salaries, select_rows
-from paysight.schema import CATEGORY, CLEANED_COLUMNS, COUNTRY, MEASURE
+from paysight.schema import CATEGORY, CLEANED_COLUMNS, CLEANED_SCHEMA, COUNTRY, MEASURE
 from paysight.streaming.responses import start_query
 from paysight.streaming.sources import response_stream
 from paysight.streaming.tables import (
@@ -62,7 +62,9 @@ def refresh_cleaned(
     spark = batch.sparkSession
     faceted = select_rows(load_salaries(batch), ALL).withColumn(BUCKET, bucket_of([COUNTRY], n_buckets))
     append_version(faceted, tables.store, batch_id, run_id, partition_by=[BUCKET])
-    touched = bucket_ids(read_log(spark, tables.store, batch_id), n_buckets)
+    arrived = read_log(spark, tables.store, batch_id)
+    # Nothing is stored as long as no row passes loading.
+    touched = bucket_ids(arrived, n_buckets) if arrived is not None else []
     if touched:
         rows = read_log(spark, tables.store, buckets=touched)
         cleaned = clean_selected(rows, rules).select(*CLEANED_COLUMNS, BUCKET)
@@ -128,7 +130,11 @@ def start_clean_salaries(
 
 
 def read_cleaned_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_buckets(spark, CleaningTables(out_dir).cleaned).select(*CLEANED_COLUMNS)
+    """The cleaned rows so far; none before the first row that passes loading."""
+    table = read_buckets(spark, CleaningTables(out_dir).cleaned)
+    if table is None:
+        return spark.createDataFrame([], CLEANED_SCHEMA)
+    return table.select(*CLEANED_COLUMNS)
 
 
 def read_kpis(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ A header is final when
   ``received_at`` order and all lines of an upload share one ``received_at``,
   so the upload is complete.
 
+Lines still pending when the tables are read are parsed then, by the smallest
+line of their upload so far.
+
 Every table is a per-batch log read one run per batch, so a batch that runs
 again after a stop neither loses nor repeats lines.
 """
@@ -22,8 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysight.sources.uploads import LINE_COLUMNS, classify_lines, good_rows, quarantine
 from paysight.streaming.responses import start_query
-from paysight.streaming.sources import upload_line_stream
-from paysight.streaming.tables import append_version, new_run_id, read_log
+from paysight.streaming.sources import UPLOAD_LINES_SCHEMA, upload_line_stream
+from paysight.streaming.tables import BATCH, append_version, new_run_id, read_log
 
 FIRST_LINE_NO = 1
 HEADER_COLUMNS = ["upload_id", "header_no", "header_line"]
@@ -93,9 +96,23 @@ def start_ingest_uploads(
     return start_query(writer, checkpoint, available_now)
 
 
+def _waiting(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The pending lines of the last batch, parsed by their smallest line so far."""
+    tables = UploadTables(out_dir)
+    last = spark.read.parquet(tables.marks).agg(F.max(BATCH)).first()[0]
+    lines = read_log(spark, tables.pending, batch_id=last)
+    return classify_lines(lines if lines is not None else spark.createDataFrame([], UPLOAD_LINES_SCHEMA))
+
+
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_log(spark, UploadTables(out_dir).landing)
+    """All good lines so far."""
+    waiting = good_rows(_waiting(spark, out_dir))
+    landed = read_log(spark, UploadTables(out_dir).landing)
+    return waiting if landed is None else landed.unionByName(waiting)
 
 
 def read_quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_log(spark, UploadTables(out_dir).quarantine)
+    """All refused lines so far."""
+    waiting = quarantine(_waiting(spark, out_dir))
+    refused = read_log(spark, UploadTables(out_dir).quarantine)
+    return waiting if refused is None else refused.unionByName(waiting)
