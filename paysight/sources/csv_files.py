@@ -30,8 +30,8 @@ _COMMON = {
 # string. The reader's null marker is a character that never appears alone
 # in a field, so the two stay apart.
 _READ_NULL = "\u0000"
-# A delimiter, quote or line break anywhere, or white space at an end.
-_NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
+# A delimiter, quote or line break anywhere, white space at an end, or no text.
+_NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$|^$'
 
 
 def _field(c: Column, dtype: T.DataType) -> Column:

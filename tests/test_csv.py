@@ -20,6 +20,7 @@ ROWS = [
     (6, None, dt.datetime(2024, 1, 2), 6),
     (7, "NA", dt.datetime(2024, 1, 2), 7),
     (8, "x" * 1800, dt.datetime(2024, 1, 2), 8),
+    (9, "", dt.datetime(2024, 1, 2), 9),
 ]
 
 
