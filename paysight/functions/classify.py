@@ -45,6 +45,13 @@ def rules_from_table(rules: DataFrame) -> KeywordRules:
     return rules_from_rows(rules.select("rule_order", "keyword", "category").collect())
 
 
+def has_keyword(col: Column, rules: KeywordRules) -> Column:
+    """Whether ``lower(col)`` contains the keyword of any rule, inside words too."""
+    keywords = sorted({k for _, _, listed in rules.ordered for k in listed})
+    known = F.from_json(F.lit(json.dumps(keywords)), "array<string>")
+    return F.exists(known, lambda keyword: F.lower(col).contains(keyword))
+
+
 def classify_keywords(col: Column | str, rules: KeywordRules) -> Column:
     """Category of the smallest-order rule with a keyword inside ``lower(col)``.
 

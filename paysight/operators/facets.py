@@ -44,11 +44,12 @@ def facet_filter(
     return df.filter(facet_predicate(selection, ignore))
 
 
-def facet_values(df: DataFrame, facets: Sequence[str]) -> DataFrame:
+def facet_values(df: DataFrame, facets: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Distinct non-NULL ``facet, value, num`` triples of several facet columns.
 
     ``value`` is the value's text and ``num`` its numeric value for numeric
     columns (NULL otherwise), kept for ordering. One scan covers every facet.
+    With ``by``, the triples are distinct within each of its groups.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     packed = F.array(
@@ -66,8 +67,8 @@ def facet_values(df: DataFrame, facets: Sequence[str]) -> DataFrame:
         ]
     )
     return (
-        df.select(F.explode(packed).alias("o"))
-        .select("o.facet", "o.value", "o.num")
+        df.select(*by, F.explode(packed).alias("o"))
+        .select(*by, "o.facet", "o.value", "o.num")
         .filter(F.col("value").isNotNull())
         .distinct()
     )
@@ -77,20 +78,23 @@ def label_and_rank(
     values: DataFrame,
     labels: Mapping[str, Mapping[str, str]] | None = None,
     unordered: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """``facet, value, label, position`` from distinct :func:`facet_values` rows.
 
     ``label`` comes from ``labels[facet]``, else the value; ``position`` is the
     1-based rank in ascending order (numbers numerically, text by code point),
-    NULL for facets in ``unordered``.
+    NULL for facets in ``unordered``. Each group of ``by`` has its own ranks.
     """
     labels = labels or {}
     label = F.col("value")
     for name, mapping in labels.items():
         label = F.when(F.col("facet") == name, decode(F.col("value"), dict(mapping))).otherwise(label)
-    ranked = rank_within(values, "facet", [F.col("num").asc_nulls_last(), F.col("value").asc()])
+    lists = values.withColumn("_list", F.struct(*by, "facet"))
+    ranked = rank_within(lists, "_list", [F.col("num").asc_nulls_last(), F.col("value").asc()])
     position = F.when(~F.col("facet").isin(list(unordered) or [""]), F.col("_rank"))
     return ranked.select(
+        *by,
         "facet",
         "value",
         label.alias("label"),

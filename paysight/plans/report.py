@@ -3,8 +3,8 @@
 The cleaned rows are computed once and written to a table in the shared
 checkpoint folder; every panel reads that table. This cuts the lineage (a
 lost executor recomputes nothing upstream of the table) and keeps no cache
-alive in the session. ``long_form()`` stacks the aggregate panels into one
-``panel, key, metric, value`` table.
+alive in the session. ``long_form()`` stacks the panels into one
+``panel, key, metric, value, row`` table.
 """
 
 from __future__ import annotations
@@ -81,7 +81,11 @@ class SalaryReport:
         return out
 
     def long_form(self) -> DataFrame:
-        """Aggregate panels stacked as ``panel, key, metric, value``."""
+        """All panels stacked as ``panel, key, metric, value, row``.
+
+        ``row`` is null but for detail rows: there it holds the whole row as
+        JSON, with its ``response_id`` as ``key``.
+        """
         p = self.panels()
         parts = []
 
@@ -92,7 +96,7 @@ class SalaryReport:
                 F.explode(
                     F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
                 ).alias("_m"),
-            ).select("panel", "key", "_m.metric", "_m.value")
+            ).select("panel", "key", "_m.metric", "_m.value", F.lit(None).cast("string").alias("row"))
 
         kpis = p["kpis"].withColumn("_key", F.lit(None).cast("string"))
         parts.append(melt("kpis", kpis, "_key", [c for c in kpis.columns if c != "_key"]))
@@ -108,6 +112,14 @@ class SalaryReport:
             parts.append(melt("remote_share", p["remote_share"], "mode", ["n_rows", "share"]))
         detail = p["detail"].agg(F.count(F.lit(1)).alias("n_rows")).withColumn("_key", F.lit(None).cast("string"))
         parts.append(melt("detail", detail, "_key", ["n_rows"]))
+        rows = p["detail"].select(
+            F.lit("detail").alias("panel"),
+            F.col("response_id").cast("string").alias("key"),
+            F.lit("row").alias("metric"),
+            F.lit(None).cast("double").alias("value"),
+            F.to_json(F.struct("*")).alias("row"),
+        )
+        parts.append(rows)
         return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -13,6 +13,8 @@ value -> count table of its cleaned salaries and its distinct countries,
 titles and categories. The figures are aggregated from the summaries, never
 from the cleaned rows; the exact median comes from ``percentile`` with
 frequencies.
+
+The world map has one row per country, so each bucket keeps its own part of it.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysight.functions.classify import KeywordRules
+from paysight.operators.lookup import iso3_enrich
 from paysight.operators.summaries import amount_columns
 from paysight.plans.salaries import ALL, clean_selected, load_salaries, select_rows
 from paysight.schema import CATEGORY, CLEANED_COLUMNS, CLEANED_SCHEMA, COUNTRY, MEASURE
@@ -53,11 +56,12 @@ class CleaningTables:
         self.values = f"{out_dir}/value_counts"
         self.keys = f"{out_dir}/distinct_keys"
         self.kpis = f"{out_dir}/kpis"
+        self.map = f"{out_dir}/map"
 
 
 def refresh_cleaned(
     batch: DataFrame, batch_id: int, run_id: str, tables: CleaningTables, rules: KeywordRules,
-    n_buckets: int, with_kpis: bool,
+    n_buckets: int, with_kpis: bool, country_codes: DataFrame | None = None,
 ) -> None:
     spark = batch.sparkSession
     faceted = select_rows(load_salaries(batch), ALL).withColumn(BUCKET, bucket_of([COUNTRY], n_buckets))
@@ -69,8 +73,11 @@ def refresh_cleaned(
         rows = read_log(spark, tables.store, buckets=touched)
         cleaned = clean_selected(rows, rules).select(*CLEANED_COLUMNS, BUCKET)
         append_bucket_versions(cleaned, touched, tables.cleaned, batch_id, run_id)
+        fresh = read_buckets(spark, tables.cleaned, touched, keep_bucket=True)
+        if country_codes is not None:
+            means = fresh.groupBy(BUCKET, COUNTRY).agg(F.avg(MEASURE).alias("mean_usd"))
+            append_bucket_versions(iso3_enrich(means, COUNTRY, country_codes), touched, tables.map, batch_id, run_id)
         if with_kpis:
-            fresh = read_buckets(spark, tables.cleaned, touched, keep_bucket=True)
             values = (
                 fresh.filter(F.col(MEASURE).isNotNull())
                 .groupBy(BUCKET, MEASURE)
@@ -115,15 +122,17 @@ def kpis_from_summaries(values: DataFrame | None, keys: DataFrame | None, spark:
 def start_clean_salaries(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, rules: KeywordRules,
     max_files: int | None = None, available_now: bool = True,
-    n_buckets: int = DEFAULT_BUCKETS, with_kpis: bool = False,
+    n_buckets: int = DEFAULT_BUCKETS, with_kpis: bool = False, country_codes: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Maintain the cleaned rows (and, with ``with_kpis``, the headline figures)
-    under ``out_dir`` as responses arrive in ``source``."""
+    """Maintain the cleaned rows under ``out_dir`` as responses arrive in ``source``.
+
+    ``with_kpis`` adds the headline figures, ``country_codes`` the world map.
+    """
     tables = CleaningTables(out_dir)
     run_id = new_run_id()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        refresh_cleaned(batch, batch_id, run_id, tables, rules, n_buckets, with_kpis)
+        refresh_cleaned(batch, batch_id, run_id, tables, rules, n_buckets, with_kpis, country_codes)
 
     writer = response_stream(spark, source, max_files).writeStream.foreachBatch(refresh)
     return start_query(writer, checkpoint, available_now)
@@ -139,3 +148,11 @@ def read_cleaned_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_result(spark, CleaningTables(out_dir).kpis)
+
+
+def read_country_map(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Mean cleaned salary and alpha-3 code of every country so far."""
+    table = read_buckets(spark, CleaningTables(out_dir).map)
+    if table is None:
+        return spark.createDataFrame([], f"{COUNTRY} string, iso_alpha string, mean_usd double")
+    return table.select(COUNTRY, "iso_alpha", "mean_usd")
