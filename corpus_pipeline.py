@@ -13,6 +13,10 @@ from paysight.llm import duplicates, language, leaks, mixing, personal
 from paysight.llm.storage import stored
 from paysight.sources.tables import read_table
 
+# Near copies share this percentage of their runs of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be told; those without a letter go."""
@@ -28,7 +32,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Of documents without an id, and of different ones that share an id, one of
     each text stays.
     """
-    groups = duplicates.near_duplicates(docs).filter("doc_id IS NOT NULL").groupBy("doc_id")
+    groups = duplicates.near_duplicates(docs, COPY_WORDS, COPY_PERCENT)
+    groups = groups.filter("doc_id IS NOT NULL").groupBy("doc_id")
     groups = groups.agg(
         (F.min("component_id") < F.col("doc_id")).alias("copy"), (F.count("*") > 1).alias("repeated")
     )
