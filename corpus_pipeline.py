@@ -19,11 +19,11 @@ COPY_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
+    """Documents with a text in some language; those without a letter go."""
     model = language.language_model(docs)
     whole = docs.select(F.struct("*").alias("document"), "text")
     labelled = language.label_languages(whole, model, ("document",))
-    return labelled.filter(F.col("language") != language.UNDETERMINED).select("document.*")
+    return labelled.filter("has_letters").select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -147,6 +147,7 @@ def _labeller(model: Model, penalty: float):
                     "language": pa.array(names, pa.string()),
                     "score": pa.array(np.where(named, shares.max(axis=1) / total, 0.0)),
                     "n_spans": pa.array(spans),
+                    "has_letters": letters,
                 }
             )
 
@@ -169,18 +170,19 @@ def label_languages(
     """The main language of each text, by the length of its spans.
 
     Returns for each row of ``docs`` the columns ``keep`` and ``language``,
-    ``score`` (the share of the text in that language) and ``n_spans``. A null
-    text, or one without any letter, is ``und`` with score 0. Ties go to the
-    first language by name. Columns other than ``keep`` and ``text`` are not
-    read.
+    ``score`` (the share of the text in that language), ``n_spans`` and
+    ``has_letters``. A null text, or one without any letter, is ``und`` with
+    score 0; so is every language, with its own score, if the model knows none.
+    Ties go to the first language by name. Columns other than ``keep`` and
+    ``text`` are not read.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), "text")
     schema = rows.select(
         "kept", F.lit("").alias("language"), F.lit(0.0).alias("score"),
-        F.lit(0).cast("bigint").alias("n_spans"),
+        F.lit(0).cast("bigint").alias("n_spans"), F.lit(False).alias("has_letters"),
     ).schema
     labelled = rows.mapInArrow(_labeller(model, penalty), schema)
-    return labelled.select("kept.*", "language", "score", "n_spans")
+    return labelled.select("kept.*", "language", "score", "n_spans", "has_letters")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -17,3 +17,9 @@ def test_a_copy_with_a_fifth_more_text_goes(spark):
     rows = [(1, prose(1, 100), "xx", "s"), (2, f"{prose(1, 100)} {prose(2, 21)}", "xx", "s")]
     kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "")
     assert [r.doc_id for r in kept.collect()] == [1]
+
+
+def test_texts_stay_where_no_language_is_labelled(spark):
+    rows = [(1, "clean text", None, "s"), (2, None, None, "s"), (3, "12 34", None, "s"), (4, "жук", None, "s")]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
