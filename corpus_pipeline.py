@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.llm import duplicates, language, leaks, mixing, personal
-from paysight.llm.storage import stored
+from paysight.llm.storage import numbered, stored
 from paysight.sources.tables import read_table
 
 # Near copies share this percentage of their runs of so many words.
@@ -27,21 +27,24 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of near copies only the document with the smallest id, once.
+    """Of near copies only the row with the smallest id, once.
 
-    Of documents without an id, and of different ones that share an id, one of
-    each text stays.
+    Rows are told apart by a number of their own, so different texts that share
+    an id, or have none, are kept or dropped each for itself. A row without an
+    id stays only if its copies have none either. Texts without words are
+    copies only of those with the same id.
     """
-    groups = duplicates.near_duplicates(docs, COPY_WORDS, COPY_PERCENT)
-    groups = groups.filter("doc_id IS NOT NULL").groupBy("doc_id")
-    groups = groups.agg(
-        (F.min("component_id") < F.col("doc_id")).alias("copy"), (F.count("*") > 1).alias("repeated")
-    )
-    groups = groups.filter("copy OR repeated")
-    rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("code"))
-    rows = rows.join(groups, "doc_id", "left").filter("copy IS NULL OR NOT copy")
-    code = F.when(F.col("doc_id").isNull() | F.col("repeated"), F.col("code"))
-    return rows.withColumn("code", code).dropDuplicates(["doc_id", "code"]).select("document.*")
+    rows = numbered(docs, "rows")
+    texts = rows.select(F.col("row").alias("doc_id"), "document.text")
+    groups = duplicates.near_duplicates(texts, COPY_WORDS, COPY_PERCENT)
+    groups = groups.withColumnRenamed("doc_id", "row")
+    ids = rows.select("row", "document.doc_id", F.xxhash64("document.text").alias("code"))
+    wordless = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "code"))
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "code", "row")
+    first = groups.join(ids, "row").groupBy(group.alias("group"), wordless.alias("wordless"))
+    first = first.agg(F.min(order)["row"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

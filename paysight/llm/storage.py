@@ -7,6 +7,7 @@ executors, which a cached table does not.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysight.session import new_shared_path
 
@@ -32,3 +33,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         else:
             spark.conf.set(BATCH_BYTES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Each row of ``docs`` as ``document``, with a number of its own, ``row``.
+
+    The numbers are stored with the rows, so every later step sees the same ones.
+    """
+    row = F.monotonically_increasing_id().alias("row")
+    return stored(docs.select(row, F.struct("*").alias("document")), name)

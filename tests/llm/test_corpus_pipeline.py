@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on rows with odd ids. All rows are made up for the tests."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -23,3 +24,15 @@ def test_texts_stay_where_no_language_is_labelled(spark):
     rows = [(1, "clean text", None, "s"), (2, None, None, "s"), (3, "12 34", None, "s"), (4, "жук", None, "s")]
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCS), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (prose(seed, 100) for seed in range(4))
+    texts = [
+        (5, a), (1, a), (5, b), (None, f"{a} more"), (None, c), (None, f"{c} more"),
+        (7, d), (7, f"{d} more"), (8, None), (8, None), (9, None),
+    ]
+    docs = spark.createDataFrame([(i, t, "xx", "s") for i, t in texts], DOCS).repartition(3)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    found = Counter((r.doc_id, r.text and r.text.removesuffix(" more")) for r in kept)
+    assert found == Counter([(1, a), (5, b), (None, c), (7, d), (8, None), (9, None)])
