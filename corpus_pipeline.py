@@ -60,14 +60,16 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 def mixed_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, numbered by ``copy``.
 
-    Documents that share an id are taken equally often. A column ``copy`` that
-    is already there is replaced.
+    Each row is taken for itself, whatever its id. A column ``copy`` that is
+    already there is replaced.
     """
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.drop("copy").alias("d").join(
-        copies.filter("copies > 0").alias("c"), F.expr("d.doc_id <=> c.doc_id")
-    )
-    return taken.select("d.*", F.explode(F.expr("sequence(1L, c.copies)")).alias("copy"))
+    rows = numbered(docs.drop("copy"), "rows")
+    # Chance comes from id and text, so that rows without an id differ in it.
+    chance = F.xxhash64("document.doc_id", "document.text").alias("doc_id")
+    texts = rows.select("row", chance, "document.source", "document.text")
+    copies = mixing.mix_sources(texts, row="row").filter("copies > 0").select("row", "copies")
+    taken = rows.join(copies, "row")
+    return taken.select("document.*", F.explode(F.expr("sequence(1L, copies)")).alias("copy"))
 
 
 STAGES = [

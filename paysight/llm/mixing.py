@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysight.llm.storage import stored
@@ -23,13 +23,13 @@ WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 GROUP_ROWS = 20_000
 FAN_IN = 64
-ROUNDED = "source string, doc_id bigint, size bigint, part bigint, copies bigint, rest double"
+ROUNDED = "source string, doc_id bigint, row bigint, size bigint, part bigint, copies bigint, rest double"
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``: the runs of non-space characters in the text."""
+def document_sizes(docs: DataFrame, *keep: str | Column) -> DataFrame:
+    """``doc_id``, ``source``, ``keep`` and ``size``: the runs of non-space characters in the text."""
     size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++"))
-    return docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("bigint").alias("size"))
+    return docs.select("doc_id", "source", *keep, F.coalesce(size, F.lit(0)).cast("bigint").alias("size"))
 
 
 def source_targets(
@@ -100,7 +100,7 @@ def _settle(rows: pd.DataFrame) -> pd.DataFrame:
     )
     whole = np.where((rest > 0) & (rest < 1), 0, rest).astype("int64")
     return rows.assign(copies=rows["copies"] + whole, rest=np.where(rest < 1, rest, 0.0))[
-        ["source", "doc_id", "size", "part", "copies", "rest"]
+        ["source", "doc_id", "row", "size", "part", "copies", "rest"]
     ]
 
 
@@ -113,7 +113,7 @@ def round_copies(rows: DataFrame, seed: int = 0) -> DataFrame:
     parts = max(1, -(-rows.count() // GROUP_ROWS))
     luck = (F.xxhash64(F.lit(seed), "doc_id", "size") / 2.0**64 + 0.5).alias("luck")
     part = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), F.lit(parts)).alias("part")
-    open_ = rows.select("source", "doc_id", "size", "copies", "rest", part)
+    open_ = rows.select("source", "doc_id", "row", "size", "copies", "rest", part)
     settled = []
     while True:
         step = open_.select("*", luck).groupBy("source", "part").applyInPandas(_settle, ROUNDED)
@@ -129,7 +129,7 @@ def round_copies(rows: DataFrame, seed: int = 0) -> DataFrame:
     result = settled[0]
     for more in settled[1:]:
         result = result.union(more)
-    return result.select("doc_id", "source", "size", "copies")
+    return result.select("doc_id", "row", "source", "size", "copies")
 
 
 def mix_sources(
@@ -137,6 +137,7 @@ def mix_sources(
     weights: tuple[int, ...] = WEIGHTS,
     most_copies: int = MOST_COPIES,
     seed: int = 0,
+    row: str | None = None,
 ) -> DataFrame:
     """How many copies of each document a mix by source weights takes.
 
@@ -144,9 +145,11 @@ def mix_sources(
     ``copies`` for each row of ``docs``. A null or empty text has size 0 and is
     taken 0 times; a null source is a source of its own. The same rows always
     give the same mix: chance comes from hashes of ``doc_id`` and ``size``, and
-    rows that share both are interchangeable. Other columns are not read.
+    rows that share both are interchangeable. To tell those apart, name a
+    bigint column ``row``; it is returned as ``row``. Other columns are not read.
     """
-    sizes = stored(document_sizes(docs), "sizes")
+    number = (F.col(row) if row else F.lit(None)).cast("bigint").alias("row")
+    sizes = stored(document_sizes(docs, number), "sizes")
     targets = stored(source_targets(sizes, weights, most_copies), "targets")
     wanted = F.when(F.col("size") > 0, F.col("target") / F.col("source_size"))
     wanted = F.least(F.coalesce(wanted, F.lit(0.0)), F.lit(float(most_copies)))
@@ -156,14 +159,16 @@ def mix_sources(
     rows = joined.select("d.*", wanted.alias("wanted")).select(
         "source",
         "doc_id",
+        "row",
         "size",
         F.floor("wanted").alias("copies"),
         (F.col("wanted") - F.floor("wanted")).alias("rest"),
     )
     rounded = round_copies(rows, seed)
-    return rounded.alias("d").join(
+    mix = rounded.alias("d").join(
         targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))
     ).select("d.*", "t.source_size", "t.target")
+    return mix if row else mix.drop("row")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

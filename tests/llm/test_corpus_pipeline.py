@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from paysight.llm import mixing
 
 WORDS = [f"w{i}" for i in range(400)]
 DOCS = "doc_id bigint, text string, lang string, source string"
@@ -36,3 +37,13 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
     found = Counter((r.doc_id, r.text and r.text.removesuffix(" more")) for r in kept)
     assert found == Counter([(1, a), (5, b), (None, c), (7, d), (8, None), (9, None)])
+
+
+def test_rows_without_id_are_taken_to_their_targets(spark):
+    rows = [(None, prose(k, 20 + k % 30), "xx", f"s{k % 3}") for k in range(300)]
+    docs = spark.createDataFrame(rows, DOCS)
+    targets = {r.source: r.target for r in mixing.source_targets(mixing.document_sizes(docs)).collect()}
+    taken = Counter()
+    for r in corpus_pipeline.mixed_by_source(spark, docs, "").collect():
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[source] - target) <= 50 for source, target in targets.items()), (taken, targets)
