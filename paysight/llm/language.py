@@ -155,9 +155,9 @@ def _labeller(model: Model, penalty: float):
 
 
 def language_model(docs: DataFrame, most_rows: int = SAMPLE_ROWS) -> Model:
-    """Fit on about ``most_rows`` rows of ``docs`` that have a ``text`` and a ``lang``."""
+    """Fit on up to ``most_rows`` rows of ``docs`` that have a ``text`` and a ``lang``."""
     usable = docs.filter(f"lang IS NOT NULL AND length(text) BETWEEN 1 AND {SAMPLE_CHARS}")
-    rows = bounded_sample(usable, "doc_id", most_rows).select("text", "lang").toPandas()
+    rows = bounded_sample(usable, ["doc_id", "text"], most_rows).select("text", "lang").toPandas()
     return fit(rows["text"].tolist(), rows["lang"].tolist())
 
 

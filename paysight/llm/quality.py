@@ -143,7 +143,7 @@ def quality_model(features: DataFrame, labels: DataFrame, most_rows: int = SAMPL
     prior = min(max(share if share is not None else 0.5, 0.01), 0.99)
 
     def sample(condition: str) -> np.ndarray:
-        some = bounded_sample(rows.filter(condition), "doc_id", most_rows)
+        some = bounded_sample(rows.filter(condition), ["doc_id", "features"], most_rows)
         return np.array(some.select("features").toPandas()["features"].tolist()).reshape(-1, len(FEATURES))
 
     positive, unlabelled = sample("quality = 1"), sample("quality IS NULL")

@@ -14,7 +14,24 @@ def held_out(key: str, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % parts == part, F.lit(False))
 
 
-def bounded_sample(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
-    """About ``most_rows`` rows, or all if there are fewer; the same ones each time."""
-    share = min(1.0, most_rows / max(1, rows.count()))
-    return rows.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+def bounded_sample(rows: DataFrame, key: list[str], most_rows: int) -> DataFrame:
+    """``most_rows`` rows, or all if there are fewer; the same ones each time.
+
+    They are the first by a hash of the columns ``key``. Rows that are equal in
+    those are interchangeable. Only hashes come to the driver.
+    """
+    total = rows.count()
+    if total <= most_rows:
+        return rows
+    code = F.xxhash64(*key)
+    codes: list[int] = []
+    # A range of hashes that holds enough rows, unless many are equal.
+    for share in ((1.2 * most_rows + 50) / total, 1.0):
+        if len(codes) <= most_rows:
+            near = rows.select(code.alias("code")).filter(F.col("code") / 2.0**64 + 0.5 <= share)
+            codes = [r.code for r in near.orderBy("code").limit(most_rows + 1).collect()]
+    last = codes[most_rows - 1]
+    if codes[most_rows] > last:
+        return rows.filter(code <= last)
+    equal = rows.filter(code == last).limit(codes[:most_rows].count(last))
+    return rows.filter(code < last).union(equal)

@@ -139,7 +139,7 @@ def _features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
 def score_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     """``doc_id`` and a calibrated ``score`` from 0 to 1 for each row of ``docs``.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 1 or 0; about ``SAMPLE_ROWS`` of
+    ``labels`` has ``doc_id`` and ``toxic``, 1 or 0; up to ``SAMPLE_ROWS`` of
     its rows are used. If their texts are all alike, or missing, every text
     gets the share of toxic ones among them, 0 without any. Null and empty
     texts are scored by their features, which are all zero. Repeated rows are
@@ -148,7 +148,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFra
     labels = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL")
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     part = F.crc32(F.col("doc_id").cast("string")) % 4
-    sample = stored(bounded_sample(labels, "doc_id", SAMPLE_ROWS).withColumn("part", part), "labels")
+    sample = stored(bounded_sample(labels, ["doc_id"], SAMPLE_ROWS).withColumn("part", part), "labels")
     # The sample's size is bounded, so it is sent to the texts.
     known = docs.select("doc_id", "text").join(F.broadcast(sample.filter("part IN (0, 2)")), "doc_id")
     lexicon = np.union1d(_INSULTS, learned_insults(known))

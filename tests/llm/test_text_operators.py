@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from paysight.llm import archives, duplicates, language, leaks, licences, mixing, personal, quality, vectors
+from paysight.llm import archives, duplicates, language, leaks, licences, mixing, personal, quality, samples, vectors
 
 WORDS = [f"w{i}" for i in range(400)]
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string"
@@ -158,6 +158,14 @@ def test_mixed_text_splits_into_spans(spark):
     assert (found[1].n_spans, found[2].n_spans, found[4].score) == (1, 2, 0.0)
 
 
+def test_samples_are_bounded_without_ids(spark):
+    rows = [(None, f"text {k}") for k in range(1000)] + [(None, "equal")] * 1000
+    rows = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for some in (rows, rows.filter("text = 'equal'"), rows.filter("text != 'equal'")):
+        assert samples.bounded_sample(some, ["doc_id", "text"], 100).count() == 100
+    assert samples.bounded_sample(rows, ["doc_id", "text"], 2000).count() == 2000
+
+
 def test_positive_unlabelled_learning_separates():
     random_ = np.random.default_rng(0)
     good, bad = random_.normal(2, 1, (900, 3)), random_.normal(-2, 1, (300, 3))
