@@ -17,13 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm.samples import bounded_sample, held_out
+from paysight.llm.samples import held_out, sample_of_each
 from paysight.llm.words import LETTERS_AND_DIGITS, Words, slices, words_of
 from paysight.sources.tables import read_table
 
 UNDETERMINED = "und"
-# Rows that the model is fitted on; longer texts are left out of them.
-SAMPLE_ROWS = 4_000
+# Rows of each language that the model is fitted on; longer texts are left out of them.
+SAMPLE_ROWS = 1_000
 SAMPLE_CHARS = 50_000
 SWITCH_PENALTY = 8.0
 TRIPLES = 1 << 16
@@ -66,7 +66,7 @@ def fit(texts: list[str], languages: list[str]) -> Model:
     scripts = np.zeros((len(names), len(SCRIPT_NAMES)))
     for k, name in enumerate(names):
         for start in range(0, len(texts), 500):
-            own = [t for t, x in zip(texts[start : start + 500], languages[start:]) if x == name]
+            own = [t for t, x in zip(texts[start : start + 500], languages[start : start + 500]) if x == name]
             words = words_of(pa.array(own, pa.large_string()), LETTERS_AND_DIGITS)
             if len(words.begin):
                 counts[k] += np.bincount(_triples(words), minlength=TRIPLES)
@@ -99,8 +99,9 @@ def best_languages(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.
     longest = int(counts[0]) if len(counts) else 0
     # Documents with more than t words come first in `order`.
     active = np.searchsorted(-counts, -np.arange(longest), "left")
-    came_from = np.zeros(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    kind = np.min_scalar_type(scores.shape[1])
+    came_from = np.zeros(scores.shape, kind)
+    own = np.arange(scores.shape[1], dtype=kind)
     total = np.zeros((len(counts), scores.shape[1]))
     for t in range(longest):
         n = active[t]
@@ -112,7 +113,7 @@ def best_languages(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.
             came_from[at] = np.where(moved, best[:, None], own)
             now = np.where(moved, change, now)
         total[:n] = now + scores[at]
-    path = np.zeros(len(scores), np.uint8)
+    path = np.zeros(len(scores), kind)
     language = total.argmax(axis=1)
     for t in range(longest - 1, -1, -1):
         n = active[t]
@@ -155,9 +156,14 @@ def _labeller(model: Model, penalty: float):
 
 
 def language_model(docs: DataFrame, most_rows: int = SAMPLE_ROWS) -> Model:
-    """Fit on up to ``most_rows`` rows of ``docs`` that have a ``text`` and a ``lang``."""
+    """Fit on the rows of ``docs`` that have a ``text`` and a ``lang``.
+
+    Up to ``most_rows`` rows of each language are read, so that rare languages
+    are learned from tables of any size.
+    """
     usable = docs.filter(f"lang IS NOT NULL AND length(text) BETWEEN 1 AND {SAMPLE_CHARS}")
-    rows = bounded_sample(usable, ["doc_id", "text"], most_rows).select("text", "lang").toPandas()
+    usable = usable.select("doc_id", "text", "lang")
+    rows = sample_of_each(usable, "lang", ["doc_id", "text"], most_rows).select("text", "lang").toPandas()
     return fit(rows["text"].tolist(), rows["lang"].tolist())
 
 

@@ -158,6 +158,20 @@ def test_mixed_text_splits_into_spans(spark):
     assert (found[1].n_spans, found[2].n_spans, found[4].score) == (1, 2, 0.0)
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(k, f"the cat {k}", "en") for k in range(900)] + [(None, "der hund", "de"), (901, "le chat", "fr")]
+    rows = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert language.language_model(rows, 20).languages == ["de", "en", "fr"]
+    some = samples.sample_of_each(rows, "lang", ["doc_id", "text"], 20)
+    assert {r.lang: r["count"] for r in some.groupBy("lang").count().collect()} == {"de": 1, "en": 20, "fr": 1}
+
+
+def test_more_languages_than_a_byte_counts():
+    scores = np.full((3, 300), -1000.0)
+    scores[[0, 1, 2], [299, 299, 280]] = 0
+    assert language.best_languages(scores, np.array([0, 3]), 8.0).tolist() == [299, 299, 280]
+
+
 def test_samples_are_bounded_without_ids(spark):
     rows = [(None, f"text {k}") for k in range(1000)] + [(None, "equal")] * 1000
     rows = spark.createDataFrame(rows, "doc_id bigint, text string")
