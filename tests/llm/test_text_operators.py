@@ -99,6 +99,22 @@ def test_personal_data_is_found_and_redacted(spark):
     assert clean == {"é <email>, <ip> and 999.1.1.1; <card> or <phone>", None, "", "\u0001 <email> \u0001"}
 
 
+def test_national_phones_and_short_cards_are_learned(spark):
+    # Made-up numbers; the cards are issuers' public test numbers.
+    random_ = random.Random(0)
+    rows = []
+    for k in range(300):
+        order = random_.randrange(10**10, 10**11)
+        rows.append((k, f"Ring (555) 010-{k:04}, +1 555 010 {k:04} or tel: 5550{k:04}; order {order}, paid by 378282246310005"))
+    rows += [(900, "ours is 020 7946 0018, since 2024-01-10 12"), (901, "card 30569309025904 or item 378282246310006")]
+    rows = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in personal.redacted(rows, personal.span_model(rows)).collect()}
+    order = rows.filter("doc_id = 7").first().text.split("order ")[1].split(",")[0]
+    assert found[7] == f"Ring <number>, <phone> or tel: <number>; order {order}, paid by <number>"
+    assert found[900] == "ours is <number>, since 2024-01-10 12"
+    assert found[901] == "card <number> or item 378282246310006"
+
+
 def test_vectors_match_all_pairs(spark):
     random_ = np.random.default_rng(3)
     points = random_.normal(size=(60, 16))
