@@ -66,10 +66,11 @@ def _adder(kind: type):
     return add
 
 
-def bucket_counts(rows: DataFrame, codes_of, bits: int) -> np.ndarray:
-    """How many codes of all rows fall into each of 2**bits buckets.
+def bucket_levels(rows: DataFrame, codes_of, bits: int, level) -> np.ndarray:
+    """How full each of 2**bits buckets is with the codes of all rows.
 
-    ``codes_of`` turns a batch into arrays of 64-bit codes. Tasks count for
+    ``codes_of`` turns a batch into arrays of 64-bit codes, and ``level`` turns
+    counts into one byte each, a slice of the table at a time. Tasks count for
     themselves, up to 255 in a bucket; their tables are added up in two steps
     of bounded groups.
     """
@@ -95,10 +96,10 @@ def bucket_counts(rows: DataFrame, codes_of, bits: int) -> np.ndarray:
     counted = rows.mapInArrow(count, schema)
     counted = counted.groupBy("slice", "part").applyInPandas(_adder(np.uint8), schema)
     counted = stored(counted.groupBy("slice").applyInPandas(_adder(np.uint32), schema), "counts")
-    total = np.zeros((_COUNT_PARTS, (1 << bits) // _COUNT_PARTS), np.uint32)
+    levels = np.zeros((_COUNT_PARTS, (1 << bits) // _COUNT_PARTS), np.uint8)
     for k, counts in counted.select("slice", "counts").toLocalIterator():
-        total[k] = np.frombuffer(counts, np.uint32)
-    return total.ravel()
+        levels[k] = level(np.frombuffer(counts, np.uint32))
+    return levels.ravel()
 
 
 def least_overlap(n: np.ndarray | int, percent: int):
@@ -199,7 +200,7 @@ def verified(
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
     texts = sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("text_code").alias("text_code"))
     texts = stored(texts, "wanted")
-    known = bucket_counts(texts.select("text_code"), lambda x: [_text_codes(x)], COUNT_BITS) > 0
+    known = bucket_levels(texts.select("text_code"), lambda x: [_text_codes(x)], COUNT_BITS, np.sign).astype(bool)
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,8 +247,10 @@ def near_duplicates(
     def codes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (shingle_codes(x.column("text"), n_words)[0] for x in slices([batch], "text"))
 
-    counts = bucket_counts(texts.select("text"), codes_of, COUNT_BITS)
-    levels = np.minimum(np.round(8 * np.log2(1.0 + counts)), 255).astype(np.uint8)
+    def level(counts: np.ndarray) -> np.ndarray:
+        return np.minimum(np.round(8 * np.log2(1.0 + counts)), 255)
+
+    levels = bucket_levels(texts.select("text"), codes_of, COUNT_BITS, level)
     schema = "doc_id bigint, text_code bigint, n bigint, set_id bigint, shared int, prefix array<bigint>"
     sets = stored(texts.mapInArrow(_sorted_sets(levels, n_words, percent), schema), "sets")
     known = sets.filter("set_id IS NOT NULL")

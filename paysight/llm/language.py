@@ -12,17 +12,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.llm.samples import held_out, sample_of_each
+from paysight.llm.storage import stored
 from paysight.llm.words import LETTERS_AND_DIGITS, Words, slices, words_of
 from paysight.sources.tables import read_table
 
 UNDETERMINED = "und"
-# Rows of each language that the model is fitted on; longer texts are left out of them.
+# The model is fitted on so many rows of each language, and on the middle of longer texts.
 SAMPLE_ROWS = 1_000
 SAMPLE_CHARS = 50_000
 SWITCH_PENALTY = 8.0
@@ -59,20 +61,37 @@ def _word_scripts(words: Words) -> np.ndarray:
     return np.bitwise_or.reduceat(_SCRIPT_BITS[words.data], words.begin)
 
 
-def fit(texts: list[str], languages: list[str]) -> Model:
-    """Count letter triples and scripts by language."""
-    names = sorted(set(languages)) or [UNDETERMINED]
-    counts = np.full((len(names), TRIPLES), 0.5)
-    scripts = np.zeros((len(names), len(SCRIPT_NAMES)))
-    for k, name in enumerate(names):
-        for start in range(0, len(texts), 500):
-            own = [t for t, x in zip(texts[start : start + 500], languages[start : start + 500]) if x == name]
-            words = words_of(pa.array(own, pa.large_string()), LETTERS_AND_DIGITS)
-            if len(words.begin):
-                counts[k] += np.bincount(_triples(words), minlength=TRIPLES)
-                bits = _word_scripts(words)
-                scripts[k] += [(bits >> s & 1).sum() for s in range(len(SCRIPT_NAMES))]
-    scores = np.log(counts / counts.sum(axis=1, keepdims=True))
+def count_features(texts: pa.Array) -> np.ndarray:
+    """How often each letter triple, and then each script, occurs in the words of texts."""
+    words = words_of(texts, LETTERS_AND_DIGITS)
+    if not len(words.begin):
+        return np.zeros(TRIPLES + len(SCRIPT_NAMES), np.int64)
+    bits = _word_scripts(words)
+    scripts = [int((bits >> s & 1).sum()) for s in range(len(SCRIPT_NAMES))]
+    return np.append(np.bincount(_triples(words), minlength=TRIPLES), scripts)
+
+
+def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found: dict[str, np.ndarray] = {}
+    for batch in slices(batches, "text"):
+        for name in batch.column("lang").unique().to_pylist():
+            own = count_features(batch.column("text").filter(pc.equal(batch.column("lang"), name)))
+            found[name] = found.get(name, 0) + own
+    for name, counts in found.items():
+        yield pa.RecordBatch.from_pydict({"lang": [name], "counts": [counts.astype(np.int64).tobytes()]})
+
+
+def _add_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    total = sum(np.frombuffer(x, np.int64) for x in rows["counts"])
+    return pd.DataFrame({"lang": rows["lang"][:1], "counts": [total.tobytes()]})
+
+
+def fit(counts: dict[str, np.ndarray]) -> Model:
+    """A model from the :func:`count_features` of each language."""
+    names = sorted(counts) or [UNDETERMINED]
+    table = np.array([counts.get(name, np.zeros(TRIPLES + len(SCRIPT_NAMES))) for name in names])
+    triples, scripts = table[:, :TRIPLES] + 0.5, table[:, TRIPLES:]
+    scores = np.log(triples / triples.sum(axis=1, keepdims=True))
     used = scripts >= np.maximum(0.01 * scripts.sum(axis=1, keepdims=True), 1)
     bits = (used << np.arange(len(SCRIPT_NAMES))).sum(axis=1).astype(np.uint16)
     return Model(names, (scores - scores.max(axis=0)).astype(np.float32), bits)
@@ -159,12 +178,15 @@ def language_model(docs: DataFrame, most_rows: int = SAMPLE_ROWS) -> Model:
     """Fit on the rows of ``docs`` that have a ``text`` and a ``lang``.
 
     Up to ``most_rows`` rows of each language are read, so that rare languages
-    are learned from tables of any size.
+    are learned from tables of any size. The driver sees only their counts.
     """
-    usable = docs.filter(f"lang IS NOT NULL AND length(text) BETWEEN 1 AND {SAMPLE_CHARS}")
-    usable = usable.select("doc_id", "text", "lang")
-    rows = sample_of_each(usable, "lang", ["doc_id", "text"], most_rows).select("text", "lang").toPandas()
-    return fit(rows["text"].tolist(), rows["lang"].tolist())
+    usable = docs.filter("lang IS NOT NULL AND text != ''").select("doc_id", "text", "lang")
+    middle = F.greatest(F.lit(1), ((F.length("text") - SAMPLE_CHARS) / 2).cast("int"))
+    rows = sample_of_each(usable, "lang", ["doc_id", "text"], most_rows)
+    rows = rows.select("lang", F.substring("text", middle, F.lit(SAMPLE_CHARS)).alias("text"))
+    schema = "lang string, counts binary"
+    counted = rows.mapInArrow(_count_by_language, schema).groupBy("lang").applyInPandas(_add_counts, schema)
+    return fit({r.lang: np.frombuffer(r.counts, np.int64) for r in stored(counted, "languages").toLocalIterator()})
 
 
 def label_languages(

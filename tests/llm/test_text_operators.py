@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -166,7 +167,8 @@ def test_licence_phrases_are_whole_words(spark):
 
 def test_mixed_text_splits_into_spans(spark):
     texts = ["the cat and the dog went with them"] * 5 + ["der hund und die katze ging mit ihnen"] * 5
-    model = language.fit(texts, ["en"] * 5 + ["de"] * 5)
+    counts = [language.count_features(pa.array(x, pa.large_string())) for x in (texts[:5], texts[5:])]
+    model = language.fit(dict(zip(("en", "de"), counts)))
     rows = [(1, texts[0]), (2, f"{texts[0]} {texts[0]} {texts[9]}"), (3, "12 34"), (4, None), (5, "жук")]
     rows = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = {r.doc_id: r for r in language.label_languages(rows, model).collect()}
@@ -178,6 +180,8 @@ def test_rare_languages_are_learned(spark):
     rows = [(k, f"the cat {k}", "en") for k in range(900)] + [(None, "der hund", "de"), (901, "le chat", "fr")]
     rows = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert language.language_model(rows, 20).languages == ["de", "en", "fr"]
+    long = spark.createDataFrame([(1, "жук и кот " * 9_000, "ru")], rows.schema)
+    assert language.language_model(rows.union(long), 20).languages == ["de", "en", "fr", "ru"]
     some = samples.sample_of_each(rows, "lang", ["doc_id", "text"], 20)
     assert {r.lang: r["count"] for r in some.groupBy("lang").count().collect()} == {"de": 1, "en": 20, "fr": 1}
 
