@@ -1,12 +1,13 @@
 """Mix sources to target weights by pivotal dependent rounding.
 
 A source that should give 1.7 times its words takes every document once or
-twice. Which ones is settled in pairs: two documents exchange fractions of a
-copy, at random and without changing their sum in words, until one of them is
-a whole number. What is left over from each group of documents meets in a tree
-of further groups. So each source ends within about one document of its
-target, every document keeps its expected number of copies, and no group grows
-with the data.
+twice. Which ones is settled in pairs: a document exchanges fractions of a copy
+with the bundle of all shorter ones of its group, at random and without changing
+their sum in words, until it has a whole number of copies. The shortest document
+of each group stays open, and the open ones meet in a tree of further groups. So
+each source ends within about one short document of its target, and no group
+grows with the data. Every document keeps its expected number of copies, unless
+it is so long that the others could not make up for it.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from paysight.sources.tables import read_table
 
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
+# Large enough that no single text outweighs the others of its group.
 GROUP_ROWS = 20_000
 FAN_IN = 64
-ROUNDED = "source string, doc_id bigint, row bigint, size bigint, part bigint, copies bigint, rest double"
+ROUNDED = "source string, doc_id bigint, row bigint, size bigint, part bigint, copies bigint, wanted double"
 
 
 def document_sizes(docs: DataFrame, *keep: str | Column) -> DataFrame:
@@ -68,44 +70,49 @@ def source_targets(
     )
 
 
-def settle_pairs(sizes: np.ndarray, rest: np.ndarray, luck: np.ndarray) -> np.ndarray:
-    """Round fractions of copies in pairs, keeping their sum in words.
+def settle_copies(
+    sizes: np.ndarray, wanted: np.ndarray, luck: np.ndarray, most: int = MOST_COPIES
+) -> tuple[np.ndarray, float]:
+    """Whole copies of all documents but the last, which makes up for the others.
 
-    At most one of the returned values is not 0 or 1.
+    ``sizes`` are positive and falling, ``wanted`` are fractional copies. Returned
+    are the copies and what the last document should then have, so that the sum
+    in words is kept.
     """
-    rest = rest.copy()
-    held = -1
-    for i in np.flatnonzero((rest > 0) & (rest < 1)).tolist():
-        if held < 0:
-            held = i
-            continue
-        a, b, share = rest[held], rest[i], sizes[held] / sizes[i]
-        up = min(1 - a, b / share)  # the held one grows, the other shrinks
-        down = min(a, (1 - b) / share)
-        if luck[i] * (up + down) < down:
-            a, b = a + up, b - up * share
-        else:
-            a, b = a - down, b + down * share
-        rest[held], rest[i] = (round(x) if abs(x - round(x)) < 1e-9 else x for x in (a, b))
-        open_ = [k for k in (held, i) if 0 < rest[k] < 1]
-        held = open_[0] if open_ else -1
-    return rest
-
-
-def _settle(rows: pd.DataFrame) -> pd.DataFrame:
-    # From long to short, so that the one left open is a short document.
-    rows = rows.sort_values(["size", "luck", "doc_id"], ascending=[False, True, True])
-    rest = settle_pairs(
-        rows["size"].to_numpy(float), rows["rest"].to_numpy(float), rows["luck"].to_numpy()
-    )
-    whole = np.where((rest > 0) & (rest < 1), 0, rest).astype("int64")
-    return rows.assign(copies=rows["copies"] + whole, rest=np.where(rest < 1, rest, 0.0))[
-        ["source", "doc_id", "row", "size", "part", "copies", "rest"]
-    ]
-
-
-def round_copies(rows: DataFrame, seed: int = 0) -> DataFrame:
-    """Settle ``rest``, a fraction of a copy, into ``copies`` for every document.
+    copies = np.zeros(len(sizes) - 1, np.int64)
+    words = sizes * wanted
+    later = np.cumsum(sizes[::-1])[::-1] - sizes
+    later_words = np.cumsum(words[::-1])[::-1] - words
+    owed = 0.0  # words that the documents so far leave to the later ones
+    for i in range(len(copies)):
+        share = wanted[i] + owed / (sizes[i] + later[i])
+        low = min(max(int(np.floor(share)), 0), most)
+        high = min(low + 1, most)
+        # Words that the later documents could not give, or not leave out.
+        left = later_words[i] + owed + words[i]
+        beyond = [max(0.0, left - c * sizes[i] - most * later[i], c * sizes[i] - left) for c in (low, high)]
+        up = luck[i] < share - low if beyond[0] == beyond[1] else beyond[1] < beyond[0]
+        copies[i] = high if up else low
+        owed += words[i] - copies[i] * sizes[i]
+    return copies, float(wanted[-1] + owed / sizes[-1])
+
+
+def _settler(most: int):
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        # From long to short, so that the one left open is a short document.
+        rows = rows.sort_values(["size", "luck", "doc_id"], ascending=[False, True, True])
+        copies, rest = settle_copies(
+            rows["size"].to_numpy(float), rows["wanted"].to_numpy(float), rows["luck"].to_numpy(), most
+        )
+        rows["copies"] = pd.array([*copies.tolist(), None], "Int64")
+        rows["wanted"] = [*[0.0] * len(copies), rest]
+        return rows[["source", "doc_id", "row", "size", "part", "copies", "wanted"]]
+
+    return settle
+
+
+def round_copies(rows: DataFrame, most_copies: int = MOST_COPIES, seed: int = 0) -> DataFrame:
+    """Turn ``wanted``, a fractional number, into ``copies`` for every document.
 
     Each round settles groups of one source and leaves one document of each
     group open; the next round joins ``FAN_IN`` groups.
@@ -113,23 +120,21 @@ def round_copies(rows: DataFrame, seed: int = 0) -> DataFrame:
     parts = max(1, -(-rows.count() // GROUP_ROWS))
     luck = (F.xxhash64(F.lit(seed), "doc_id", "size") / 2.0**64 + 0.5).alias("luck")
     part = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), F.lit(parts)).alias("part")
-    open_ = rows.select("source", "doc_id", "row", "size", "copies", "rest", part)
-    settled = []
+    kept = ["source", "doc_id", "row", "size"]
+    result = rows.filter("size = 0").select(*kept, F.lit(0).cast("bigint").alias("copies"))
+    open_ = rows.filter("size > 0").select(*kept, "wanted", part)
     while True:
-        step = open_.select("*", luck).groupBy("source", "part").applyInPandas(_settle, ROUNDED)
+        step = open_.select("*", luck).groupBy("source", "part").applyInPandas(_settler(most_copies), ROUNDED)
         step = stored(step, "mixing")
-        settled.append(step.filter("rest = 0"))
-        open_ = step.filter("rest > 0")
+        result = result.union(step.filter("copies IS NOT NULL").select(*kept, "copies"))
+        open_ = step.filter("copies IS NULL").drop("copies")
         if parts == 1:
             break
         parts = -(-parts // FAN_IN)
         open_ = open_.withColumn("part", F.col("part") % parts)
-    last = F.col("copies") + (luck < F.col("rest")).cast("bigint")
-    settled.append(open_.withColumn("copies", last))
-    result = settled[0]
-    for more in settled[1:]:
-        result = result.union(more)
-    return result.select("doc_id", "row", "source", "size", "copies")
+    whole = F.floor("wanted")
+    last = F.least(F.greatest(whole + (luck < F.col("wanted") - whole).cast("bigint"), F.lit(0)), F.lit(most_copies))
+    return result.union(open_.select(*kept, last.cast("bigint").alias("copies")))
 
 
 def mix_sources(
@@ -156,15 +161,7 @@ def mix_sources(
     joined = sizes.alias("d").join(
         targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))
     )
-    rows = joined.select("d.*", wanted.alias("wanted")).select(
-        "source",
-        "doc_id",
-        "row",
-        "size",
-        F.floor("wanted").alias("copies"),
-        (F.col("wanted") - F.floor("wanted")).alias("rest"),
-    )
-    rounded = round_copies(rows, seed)
+    rounded = round_copies(joined.select("d.*", wanted.alias("wanted")), most_copies, seed)
     mix = rounded.alias("d").join(
         targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))
     ).select("d.*", "t.source_size", "t.target")

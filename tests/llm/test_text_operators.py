@@ -77,12 +77,31 @@ def test_mix_comes_near_its_targets(docs, texts):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs).collect()))
 
 
-def test_pairs_keep_their_sum():
-    sizes = np.array([5.0, 3.0, 8.0, 1.0, 4.0])
-    rest = np.array([0.3, 0.6, 0.5, 0.9, 0.2])
-    settled = mixing.settle_pairs(sizes, rest, np.array([0.1, 0.7, 0.4, 0.9, 0.2]))
-    assert (sizes * settled).sum() == pytest.approx((sizes * rest).sum())
-    assert ((settled > 0) & (settled < 1)).sum() <= 1
+def test_sources_with_long_documents_meet_their_targets(spark, monkeypatch):
+    random_ = random.Random(8)
+    sizes = [(f"s{k % 6}", random_.choice([3, 40, 90, 300])) for k in range(900)]
+    sizes += [(f"s{k}", 5_000) for k in range(6)] + [(None, 700), (None, 20), (None, 0)]
+    rows = [(k, " ".join(["w"] * n), source) for k, (source, n) in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for group_rows in (mixing.GROUP_ROWS, 300):  # one group a source, then a tree of groups
+        monkeypatch.setattr(mixing, "GROUP_ROWS", group_rows)
+        taken, target = {}, {}
+        for r in mixing.mix_sources(docs).collect():
+            taken[r.source] = taken.get(r.source, 0) + r.copies * r.size
+            target[r.source] = r.target
+        assert all(abs(taken[s] - target[s]) <= 40 for s in target), (taken, target)
+
+
+def test_copies_keep_their_sum_and_expectation():
+    sizes, wanted = np.array([8.0, 5, 4, 3, 1]), np.array([0.5, 1.3, 0.2, 2.6, 0.9])
+    random_ = np.random.default_rng(1)
+    total = np.zeros(5)
+    for _ in range(4_000):
+        copies, rest = mixing.settle_copies(sizes, wanted, random_.random(5))
+        assert ((copies >= 0) & (copies <= 3)).all()
+        assert (sizes[:-1] * copies).sum() + rest * sizes[-1] == pytest.approx((sizes * wanted).sum())
+        total += [*copies, rest]
+    assert np.abs(total[:2] / 4_000 - wanted[:2]).max() < 0.05
 
 
 def test_personal_data_is_found_and_redacted(spark):
