@@ -29,6 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.filter(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
     links = stored(links.distinct(), "links")
     state = _state(links)
+    if not state[0]:
+        return links.toDF("node", "component")
     while True:
         both = links.union(links.select("low", "node")).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("low"))

@@ -55,10 +55,10 @@ def shingle_codes(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray
     return mixed(codes), starts
 
 
-def _adder(kind: type):
+def _adder(kind: type, level=None):
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(x, kind).astype(np.uint64) for x in rows["counts"])
-        total = np.minimum(total, 2**32 - 1).astype(np.uint32)
+        total = level(total).astype(np.uint8) if level else np.minimum(total, 2**32 - 1).astype(np.uint32)
         return pd.DataFrame(
             {"slice": rows["slice"][:1], "part": rows["part"][:1], "counts": [total.tobytes()]}
         )
@@ -70,7 +70,7 @@ def bucket_levels(rows: DataFrame, codes_of, bits: int, level) -> np.ndarray:
     """How full each of 2**bits buckets is with the codes of all rows.
 
     ``codes_of`` turns a batch into arrays of 64-bit codes, and ``level`` turns
-    counts into one byte each, a slice of the table at a time. Tasks count for
+    counts into one byte each, so that the driver gets a small table. Tasks count for
     themselves, up to 255 in a bucket; their tables are added up in two steps
     of bounded groups.
     """
@@ -95,10 +95,10 @@ def bucket_levels(rows: DataFrame, codes_of, bits: int, level) -> np.ndarray:
     schema = "slice int, part int, counts binary"
     counted = rows.mapInArrow(count, schema)
     counted = counted.groupBy("slice", "part").applyInPandas(_adder(np.uint8), schema)
-    counted = stored(counted.groupBy("slice").applyInPandas(_adder(np.uint32), schema), "counts")
+    counted = stored(counted.groupBy("slice").applyInPandas(_adder(np.uint32, level), schema), "counts")
     levels = np.zeros((_COUNT_PARTS, (1 << bits) // _COUNT_PARTS), np.uint8)
-    for k, counts in counted.select("slice", "counts").toLocalIterator():
-        levels[k] = level(np.frombuffer(counts, np.uint32))
+    for k, counts in counted.select("slice", "counts").collect():
+        levels[k] = np.frombuffer(counts, np.uint8)
     return levels.ravel()
 
 
@@ -290,10 +290,16 @@ def near_duplicates(
         & _could_link("a", "b", percent),
     )
     more = verified(_counted_pairs(apart), docs, known, n_words, percent)
-    groups = stored(connected_components(links.union(more)), "groups")
+    # These links join whole groups, so only groups are nodes now.
+    for end in ("a", "b"):
+        more = more.join(groups.toDF(end, "component"), end, "left")
+        more = more.withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = connected_components(more.select("a", "b"))
 
     named = sets.join(groups.toDF("set_id", "component"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
+    named = named.join(joined.toDF("component", "joined"), "component", "left")
+    named = named.withColumn("component", F.coalesce("joined", "component")).drop("joined")
     lowest = named.filter("component IS NOT NULL").groupBy("component")
     lowest = lowest.agg(F.min("doc_id").alias("component_id"))
     return named.join(lowest, "component", "left").select(
