@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysight.operators.selection import selected_percentiles
 from paysight.session import written
 
 FENCE_COLUMNS = ["n_values", "q1", "q3", "lower", "upper"]
@@ -59,11 +60,27 @@ def iqr_fences(
         F.count(F.col(value)).alias("n_values"),
         quartile_expr(value, approx_accuracy).alias("_q"),
     )
+    return _fences(agg, by, k, min_count)
+
+
+def iqr_fences_by_selection(
+    df: DataFrame, by: Sequence[str], value: str, k: float = 1.5, min_count: int = 3
+) -> DataFrame:
+    """The same exact fences as :func:`iqr_fences`, for groups with very many distinct values.
+
+    The quartiles are searched for in several passes, so no task has to hold a
+    group's values. It computes at once.
+    """
+    found = selected_percentiles(df, by, value, [0.25, 0.75])
+    return _fences(found.withColumnRenamed("percentiles", "_q"), by, k, min_count)
+
+
+def _fences(quartiles: DataFrame, by: Sequence[str], k: float, min_count: int) -> DataFrame:
     enough = F.col("n_values") >= F.lit(min_count)
     q1 = F.when(enough, F.col("_q")[0].cast("double"))
     q3 = F.when(enough, F.col("_q")[1].cast("double"))
     return (
-        agg.withColumn("q1", q1)
+        quartiles.withColumn("q1", q1)
         .withColumn("q3", q3)
         .withColumn("lower", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1")))
         .withColumn("upper", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))

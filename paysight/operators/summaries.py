@@ -125,11 +125,17 @@ def top_k(
     return ranked.filter(F.col("rank") <= k)
 
 
+def _rows(times: str | None) -> Column:
+    return F.count(F.lit(1)) if times is None else F.sum(times)
+
+
 def histogram(
-    df: DataFrame, value: str, maxbins: int = 40, by: Sequence[str] = ()
+    df: DataFrame, value: str, maxbins: int = 40, by: Sequence[str] = (), times: str | None = None
 ) -> DataFrame:
     """Round-edged histogram of the non-NULL ``value``s, bins chosen per group.
 
+    ``times`` names a column with how many equal rows each row stands for.
+
     Output ``by``, ``bin_start``, ``bin_end``, ``n_values`` for non-empty bins.
     Per-group minimum and maximum come from one aggregation joined back on the
     group key. Without groups the two scalars are read on the driver.
@@ -139,8 +145,8 @@ def histogram(
         row = values.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
         if row is None or row["lo"] is None:
             return _empty_bins(df, by)
-        return shared_histogram(df, value, float(row["lo"]), float(row["hi"]), maxbins, by)
-    counts = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+        return shared_histogram(df, value, float(row["lo"]), float(row["hi"]), maxbins, by, times)
+    counts = values.groupBy(*by, value).agg(_rows(times).alias("_n"))
     stats = counts.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     step, start, stop = edges_cols(F.col("_lo"), F.col("_hi"), maxbins)
     stats = stats.select(
@@ -168,6 +174,7 @@ def shared_histogram(
     hi: float,
     maxbins: int = 40,
     by: Sequence[str] = (),
+    times: str | None = None,
 ) -> DataFrame:
     """Histogram on one set of bins chosen from ``lo``/``hi``, counted per group."""
     step, start, stop = edges_value(lo, hi, maxbins)
@@ -175,7 +182,7 @@ def shared_histogram(
     return (
         df.filter(F.col(value).isNotNull())
         .groupBy(*by, b.alias("bin_start"))
-        .agg(F.count(F.lit(1)).alias("n_values"))
+        .agg(_rows(times).alias("n_values"))
         .select(
             *by,
             F.col("bin_start").cast("double").alias("bin_start"),
