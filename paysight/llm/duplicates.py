@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysight.llm.components import connected_components
-from paysight.llm.storage import stored
+from paysight.llm.storage import stored, stored_alone
 from paysight.llm.words import NON_SPACE, mixed, slices, words_of
 from paysight.sources.tables import read_table
 
@@ -271,8 +271,9 @@ def near_duplicates(
         entries.alias("b"),
         F.expr("a.token = b.token AND a.set_id != b.set_id") & _could_link("a", "b", percent),
     )
-    links = verified(_counted_pairs(near), docs, known, n_words, percent)
-    groups = stored(connected_components(links), "groups")
+    groups = stored_alone(
+        lambda: connected_components(verified(_counted_pairs(near), docs, known, n_words, percent)), "groups"
+    )
 
     named = entries.join(groups.toDF("set_id", "component"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
@@ -289,12 +290,16 @@ def near_duplicates(
         )
         & _could_link("a", "b", percent),
     )
-    more = verified(_counted_pairs(apart), docs, known, n_words, percent)
-    # These links join whole groups, so only groups are nodes now.
-    for end in ("a", "b"):
-        more = more.join(groups.toDF(end, "component"), end, "left")
-        more = more.withColumn(end, F.coalesce("component", end)).drop("component")
-    joined = connected_components(more.select("a", "b"))
+
+    def between_groups() -> DataFrame:
+        """Links between documents of different groups join these, so groups are nodes now."""
+        links = verified(_counted_pairs(apart), docs, known, n_words, percent)
+        for end in ("a", "b"):
+            links = links.join(groups.toDF(end, "component"), end, "left")
+            links = links.withColumn(end, F.coalesce("component", end)).drop("component")
+        return connected_components(links.select("a", "b"))
+
+    joined = stored_alone(between_groups, "joined")
 
     named = sets.join(groups.toDF("set_id", "component"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
