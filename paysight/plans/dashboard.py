@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paysight.functions.classify import classify_keywords, rules_from_table
 from paysight.functions.labels import decode, format_amount, label_dict
 from paysight.functions.text import row_matches
-from paysight.operators.cleaning import iqr_fences, with_fence_reason
+from paysight.operators.cleaning import iqr_fences, iqr_fences_by_selection, with_fence_reason
 from paysight.operators.facets import facet_options as facet_options_op
 from paysight.operators.lookup import iso3_enrich as iso3_enrich_op
 from paysight.operators.lookup import unmatched_codes
@@ -184,6 +184,12 @@ SELECT country, n_values,
 FROM f"""
 
 
+def iqr_fences_of_large_countries(spark: SparkSession, root: str) -> DataFrame:
+    """The same fences, found without any country's values in the memory of one task."""
+    rows = _faceted_all(spark, root)
+    return iqr_fences_by_selection(rows, [COUNTRY], MEASURE, FENCE_K, FENCE_MIN_VALUES)
+
+
 def iqr_outlier_filter(spark: SparkSession, root: str) -> DataFrame:
     """Rows inside their country's fences; no exclusions, no categories."""
     return remove_outliers(_faceted_all(spark, root))

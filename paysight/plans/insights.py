@@ -56,6 +56,51 @@ SELECT r.*, r.n_below / r.n_peers AS share_below FROM (
   FROM cleaned WHERE salary_in_usd IS NOT NULL) r"""
 
 
+def salary_change_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's change in mean salary, split into better pay and a changed mix.
+
+    ``pay_effect`` is what jobs present in both years (same country, category and
+    experience level) gained, weighted by their average share of the responses.
+    ``mix_effect`` is the rest. A year is compared with the nearest earlier one.
+    """
+    rows = read_cleaned(spark, root).filter(F.col(MEASURE).isNotNull())
+    jobs = rows.groupBy("work_year", *PEERS).agg(F.count(F.lit(1)).alias("n"), F.sum(MEASURE).alias("usd"))
+    jobs = written(jobs, "jobs")
+    years = jobs.groupBy("work_year").agg(F.sum("n").alias("total"), (F.sum("usd") / F.sum("n")).alias("mean_usd"))
+    before = lambda c: F.lag(c).over(Window.orderBy("work_year")).alias(f"previous_{c.removeprefix('work_')}")
+    years = years.select("*", before("work_year"), before("total"), before("mean_usd")).filter("previous_year IS NOT NULL")
+
+    same = F.col("a.previous_year") == F.col("b.work_year")
+    for c in PEERS:
+        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    both = jobs.join(years, "work_year").alias("a").join(jobs.alias("b"), same)
+    share = F.expr("(a.n / a.total + b.n / a.previous_total) / 2")
+    gained = both.groupBy("a.work_year").agg(F.sum(share * F.expr("a.usd / a.n - b.usd / b.n")).alias("gained"))
+    pay = F.coalesce("gained", F.lit(0.0))
+    return years.join(gained, "work_year", "left").select(
+        "work_year", "previous_year", "previous_mean_usd", "mean_usd", pay.alias("pay_effect"),
+        (F.col("mean_usd") - F.col("previous_mean_usd") - pay).alias("mix_effect"),
+    )
+
+
+SALARY_CHANGE_CAUSES_SQL = CLEANED_ROWS_SQL + """,
+jobs AS (SELECT work_year, country, job_category, experience_level, count(*) AS n, avg(salary_in_usd) AS mean
+         FROM cleaned WHERE salary_in_usd IS NOT NULL GROUP BY ALL),
+years AS (SELECT work_year, sum(n) AS total, sum(n * mean) / sum(n) AS mean_usd,
+                 lag(work_year) OVER (ORDER BY work_year) AS previous_year,
+                 lag(sum(n)) OVER (ORDER BY work_year) AS previous_total,
+                 lag(sum(n * mean) / sum(n)) OVER (ORDER BY work_year) AS previous_mean_usd
+          FROM jobs GROUP BY work_year),
+gained AS (SELECT y.work_year, sum((a.n / y.total + b.n / y.previous_total) / 2 * (a.mean - b.mean)) AS pay
+           FROM years y JOIN jobs a ON a.work_year = y.work_year JOIN jobs b ON b.work_year = y.previous_year
+            AND a.country = b.country AND a.job_category IS NOT DISTINCT FROM b.job_category
+            AND a.experience_level = b.experience_level
+           GROUP BY y.work_year)
+SELECT y.work_year, previous_year, previous_mean_usd, mean_usd, coalesce(pay, 0) AS pay_effect,
+       mean_usd - previous_mean_usd - coalesce(pay, 0) AS mix_effect
+FROM years y LEFT JOIN gained g ON g.work_year = y.work_year WHERE previous_year IS NOT NULL"""
+
+
 def detail_rows_sorted(
     spark: SparkSession, root: str, column: str = MEASURE, descending: bool = True
 ) -> DataFrame:
