@@ -126,12 +126,14 @@ def _features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
     number = per_text(words, insults)
     which = words.document[insults] * len(lexicon) + np.searchsorted(lexicon, words.code[insults])
     different = np.bincount(np.unique(which) // len(lexicon), minlength=n_texts)
-    disguised = per_text(plain, np.flatnonzero(np.isin(plain.code, lexicon))) - number
+    # Insults in the plain reading that are none as written.
+    hidden = np.flatnonzero(np.isin(plain.code, lexicon))
+    hidden = hidden[~np.isin(plain.begin[hidden], words.begin[insults])]
     return np.column_stack(
         [
             number, different, number / np.maximum(words.counts, 1),
             per_text(words, insults[_near(words, insults, persons)]),
-            np.maximum(disguised, 0), share(_UPPER), share(_PUNCTUATION),
+            per_text(plain, hidden), share(_UPPER), share(_PUNCTUATION),
         ]
     ).astype(float)
 
