@@ -76,8 +76,7 @@ def selected_percentiles(df: DataFrame, by: Sequence[str], value: str, shares: S
         F.min(value).alias("low"), F.max(value).alias("high"),
     )
     groups = written(groups, "groups")
-    place = F.explode(F.array(*map(F.lit, shares))) if shares else None
-    wanted = groups.filter("n_values > 0").select("*", place.alias("share"))
+    wanted = groups.filter("n_values > 0").select("*", F.explode(F.array(*map(F.lit, shares))).alias("share"))
     position = F.col("share") * (F.col("n_values") - 1)
     ranks = wanted.select("*", F.explode(F.array(F.floor(position), F.ceil(position))).alias("rank"))
     ranks = ranks.select(*by, "rank", "low", "high").distinct()
