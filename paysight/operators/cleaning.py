@@ -60,7 +60,7 @@ def iqr_fences(
         F.count(F.col(value)).alias("n_values"),
         quartile_expr(value, approx_accuracy).alias("_q"),
     )
-    return _fences(agg, by, k, min_count)
+    return fences_of_quartiles(agg, by, k, min_count)
 
 
 def iqr_fences_by_selection(
@@ -72,10 +72,11 @@ def iqr_fences_by_selection(
     group's values. It computes at once.
     """
     found = selected_percentiles(df, by, value, [0.25, 0.75])
-    return _fences(found.withColumnRenamed("percentiles", "_q"), by, k, min_count)
+    return fences_of_quartiles(found.withColumnRenamed("percentiles", "_q"), by, k, min_count)
 
 
-def _fences(quartiles: DataFrame, by: Sequence[str], k: float, min_count: int) -> DataFrame:
+def fences_of_quartiles(quartiles: DataFrame, by: Sequence[str], k: float, min_count: int) -> DataFrame:
+    """Fences from ``n_values`` and ``_q``, an array of the first and third quartile."""
     enough = F.col("n_values") >= F.lit(min_count)
     q1 = F.when(enough, F.col("_q")[0].cast("double"))
     q3 = F.when(enough, F.col("_q")[1].cast("double"))
