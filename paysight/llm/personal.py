@@ -22,7 +22,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm.samples import bounded_sample
 from paysight.llm.storage import stored
 from paysight.sources.tables import read_table
 
@@ -54,8 +53,7 @@ CONTEXT_CHARS = 40
 BLOCK_PARTS = 100
 # Spans are compared, and texts rewritten, within cells of so many characters.
 CELL_CHARS = 2_048
-# Documents that the trees are fitted on, and the precision that they must reach.
-SAMPLE_ROWS = 50_000
+# The precision that the trees must reach.
 PRECISION = 0.95
 SPAN = "struct<kind: string, begin: int, end: int, value: string, before: string>"
 
@@ -226,26 +224,27 @@ def _nodes(node):
 
 
 def span_model(docs: DataFrame, precision: float = PRECISION, seed: int = 0) -> Trees:
-    """Fit the trees on the spans of up to ``SAMPLE_ROWS`` documents.
+    """Fit the trees on the proposed spans of all documents.
 
-    Without examples of both kinds no proposed span is accepted.
+    Spans with equal features count as one row with a weight, so the rows grow
+    with the different formats and not with the texts. Without examples of both
+    kinds no proposed span is accepted.
     """
-    some = bounded_sample(docs, ["doc_id", "text"], SAMPLE_ROWS)
-    code = F.xxhash64("doc_id", "text").alias("code")
-    spans = some.select(code, F.explode(loose_spans(_clean("text"))).alias("span"))
-    rows = spans.select(
-        array_to_vector("span.features").alias("vector"),
-        _is_example(F.col("span")).cast("double").alias("example"),
-        (F.pmod("code", F.lit(4)) == 0).alias("late"),
-    )
-    rows = stored(rows, "spans")
+    late = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(4)) == 0).alias("late")
+    spans = docs.select(late, F.explode(loose_spans(_clean("text"))).alias("span"))
+    spans = spans.select("late", "span.features", _is_example(F.col("span")).cast("double").alias("example"))
+    key = ["features", "example", "late"]
+    rows = spans.groupBy(*key).agg(F.count("*").cast("double").alias("n")).sortWithinPartitions(*key)
+    rows = stored(rows.select(array_to_vector("features").alias("vector"), "example", "late", "n"), "spans")
     if rows.filter("NOT late").agg(F.count_distinct("example")).first()[0] < 2:
         return Trees([], [], 2.0)
-    model = GBTClassifier(featuresCol="vector", labelCol="example", maxIter=10, maxDepth=3, seed=seed)
+    model = GBTClassifier(
+        featuresCol="vector", labelCol="example", weightCol="n", maxIter=10, maxDepth=3, seed=seed
+    )
     model = model.fit(rows.filter("NOT late"))
     score = F.floor(vector_to_array("probability")[1] * 100) / 100
     scored = model.transform(rows.filter("late")).groupBy(score.alias("score"))
-    counts = scored.agg(F.sum("example"), F.count("*")).orderBy(F.desc("score")).collect()
+    counts = scored.agg(F.sum(F.col("example") * F.col("n")), F.sum("n")).orderBy(F.desc("score")).collect()
     threshold, right, total = 2.0, 0.0, 0
     for low, examples, n in counts:  # at most 101 rows
         right, total = right + examples, total + n

@@ -65,3 +65,12 @@ def test_a_long_text_of_numbers_takes_seconds(spark):
     begin = time.monotonic()
     text = personal.redacted(rows, ALL).select(F.right("text", F.lit(20))).first()[0]
     assert text.endswith("<number>, <number>, ") and time.monotonic() - begin < 60
+
+
+def test_the_trees_learn_from_all_documents(spark):
+    """The only phone numbers, made up, are in the documents that come last by their hash."""
+    code = F.xxhash64("doc_id", "text") / 2.0**63
+    phones = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("call 555 010 9999 now").alias("text"))
+    others = spark.range(20_000, 80_000).select(F.col("id").alias("doc_id"), F.lit("order 12345678901 sent").alias("text"))
+    model = personal.span_model(phones.filter(code > 0.95).union(others.filter(code < 0.95)))
+    assert model.trees and model.threshold <= 1
