@@ -32,6 +32,7 @@ _COMMON = {
 _READ_NULL = "\u0000"
 # A delimiter, quote or line break anywhere, white space at an end, or no text.
 _NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$|^$'
+ROWS_PER_FILE = 500_000
 
 
 def _field(c: Column, dtype: T.DataType) -> Column:
@@ -41,13 +42,14 @@ def _field(c: Column, dtype: T.DataType) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``df`` as a new folder of headed CSV part files.
 
-    The first row of each partition carries the header line before it. One
-    more file holds the header alone, so that an empty table keeps its columns.
-    In a table of one column NULL is written as an empty string, since readers
-    skip blank lines.
+    A partition goes to files of up to ``rows_per_file`` rows, since a file with
+    quoted line breaks is read by one task. The first row of each file carries
+    the header line before it. One more file holds the header alone, so that an
+    empty table keeps its columns. In a table of one column NULL is written as
+    an empty string, since readers skip blank lines.
     """
     fields = df.schema.fields
     header = ",".join(f.name if not re.search(_NEEDS_QUOTES, f.name) else '"' + f.name.replace('"', '""') + '"' for f in fields)
@@ -56,10 +58,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     if len(fields) == 1:
         line = F.when(line == "", F.lit('""')).otherwise(line)
     # The lower 33 bits number the rows of a partition.
-    is_first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    is_first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % F.lit(rows_per_file) == 0
     lines = df.select(F.when(is_first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
     df.sparkSession.range(1).select(F.lit(header).alias("value")).coalesce(1).write.text(path)
-    lines.write.mode("append").option("maxRecordsPerFile", 0).text(path)
+    lines.write.mode("append").option("maxRecordsPerFile", rows_per_file).text(path)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:

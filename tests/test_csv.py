@@ -69,3 +69,13 @@ def test_files_with_another_column_order_line_up(spark, tmp_path):
     (folder / "two.csv").write_text("second,first\nd,c\n")
     back = read_csv(spark, str(folder), spark.createDataFrame([], "first string, second string").schema)
     assert rows(back) == [("a", "b"), ("c", "d")]
+
+
+def test_a_large_partition_is_written_to_several_files(spark, tmp_path):
+    df = spark.createDataFrame(ROWS, SCHEMA).coalesce(1)
+    path = tmp_path / "out"
+    write_csv(df, str(path), rows_per_file=4)
+    starts = [f.read_text().splitlines()[0] for f in path.glob("part-*")]
+    # Three files for nine rows, and the one that holds the header alone.
+    assert starts == ["id,title,at,n"] * 4
+    assert rows(read_csv(spark, str(path), df.schema)) == rows(df)
