@@ -79,3 +79,12 @@ def test_a_large_partition_is_written_to_several_files(spark, tmp_path):
     # Three files for nine rows, and the one that holds the header alone.
     assert starts == ["id,title,at,n"] * 4
     assert rows(read_csv(spark, str(path), df.schema)) == rows(df)
+
+
+def test_each_file_has_its_header_after_a_filter(spark, tmp_path):
+    """Files are cut by the rows that are written, not by those that were read."""
+    df = spark.range(0, 1_000, 1, 2).filter("id % 7 = 3").selectExpr("id", "id % 5 AS n")
+    path = str(tmp_path / "out")
+    write_csv(df, path, rows_per_file=10)
+    assert len(list(Path(path).glob("part-*"))) == 17
+    assert rows(read_csv(spark, path, df.schema)) == rows(df)
