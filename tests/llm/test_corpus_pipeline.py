@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from paysight.llm import mixing
 
@@ -47,3 +49,14 @@ def test_rows_without_id_are_taken_to_their_targets(spark):
     for r in corpus_pipeline.mixed_by_source(spark, docs, "").collect():
         taken[r.source] += len(r.text.split())
     assert all(abs(taken[source] - target) <= 50 for source, target in targets.items()), (taken, targets)
+
+
+def test_rare_numbers_are_redacted_in_a_large_corpus(spark):
+    """The only phone numbers are in the documents that come last by their hash."""
+    code = F.xxhash64("doc_id", "text") / 2.0**63
+    phones = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("call 555 010 9999 now").alias("text"))
+    others = spark.range(20_000, 80_000).select(F.col("id").alias("doc_id"), F.lit("order 12345678901 sent").alias("text"))
+    docs = phones.filter(code > 0.95).union(others.filter(code < 0.95))
+    redacted = corpus_pipeline.without_personal_data(spark, docs, "")
+    texts = {r.text for r in redacted.filter("doc_id < 20000").select("text").distinct().collect()}
+    assert texts == {"call <number> now"}
