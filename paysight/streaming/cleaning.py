@@ -24,10 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysight.functions.classify import KeywordRules
+from paysight.operators.cleaning import fences_of_quartiles, with_fence_reason
+from paysight.operators.counts import amounts_of_counts
 from paysight.operators.lookup import iso3_enrich
 from paysight.operators.summaries import amount_columns
-from paysight.plans.salaries import ALL, clean_selected, load_salaries, select_rows
+from paysight.plans.salaries import (
+    ALL, FENCE_K, FENCE_MIN_VALUES, add_category, apply_exclusions, clean_selected, load_salaries, select_rows,
+)
 from paysight.schema import CATEGORY, CLEANED_COLUMNS, CLEANED_SCHEMA, COUNTRY, MEASURE
+from paysight.session import written
 from paysight.streaming.responses import start_query
 from paysight.streaming.sources import response_stream
 from paysight.streaming.tables import (
@@ -61,32 +66,39 @@ class CleaningTables:
 
 def refresh_cleaned(
     batch: DataFrame, batch_id: int, run_id: str, tables: CleaningTables, rules: KeywordRules,
-    n_buckets: int, with_kpis: bool, country_codes: DataFrame | None = None,
+    n_buckets: int, with_kpis: bool, country_codes: DataFrame | None = None, with_rows: bool = True,
 ) -> None:
     spark = batch.sparkSession
     faceted = select_rows(load_salaries(batch), ALL).withColumn(BUCKET, bucket_of([COUNTRY], n_buckets))
+    if not with_rows:
+        faceted = faceted.groupBy(BUCKET, COUNTRY, "job_title", MEASURE).agg(F.count(F.lit(1)).alias("n"))
     append_version(faceted, tables.store, batch_id, run_id, partition_by=[BUCKET])
     arrived = read_log(spark, tables.store, batch_id)
     # Nothing is stored as long as no row passes loading.
     touched = bucket_ids(arrived, n_buckets) if arrived is not None else []
     if touched:
         rows = read_log(spark, tables.store, buckets=touched)
-        cleaned = clean_selected(rows, rules).select(*CLEANED_COLUMNS, BUCKET)
-        append_bucket_versions(cleaned, touched, tables.cleaned, batch_id, run_id)
-        fresh = read_buckets(spark, tables.cleaned, touched, keep_bucket=True)
+        if with_rows:
+            cleaned = clean_selected(rows, rules).select(*CLEANED_COLUMNS, BUCKET)
+            append_bucket_versions(cleaned, touched, tables.cleaned, batch_id, run_id)
+            fresh = read_buckets(spark, tables.cleaned, touched, keep_bucket=True).withColumn("n", F.lit(1))
+        else:
+            fresh = written(clean_counts(rows), "counts")
         if country_codes is not None:
-            means = fresh.groupBy(BUCKET, COUNTRY).agg(F.avg(MEASURE).alias("mean_usd"))
+            amounts = amounts_of_counts(MEASURE)
+            means = fresh.groupBy(BUCKET, COUNTRY).agg(amounts["mean"].alias("mean_usd"))
             append_bucket_versions(iso3_enrich(means, COUNTRY, country_codes), touched, tables.map, batch_id, run_id)
         if with_kpis:
             values = (
                 fresh.filter(F.col(MEASURE).isNotNull())
                 .groupBy(BUCKET, MEASURE)
-                .agg(F.count(F.lit(1)).alias("n"))
+                .agg(F.sum("n").alias("n"))
             )
             append_bucket_versions(values, touched, tables.values, batch_id, run_id)
             kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("key")) for k, c in KEY_KINDS.items()])
+            titles = add_category(fresh.select(BUCKET, COUNTRY, "job_title").distinct(), rules)
             keys = (
-                fresh.select(BUCKET, F.explode(kinds).alias("k"))
+                titles.select(BUCKET, F.explode(kinds).alias("k"))
                 .select(BUCKET, "k.kind", "k.key")
                 .filter(F.col("key").isNotNull())
                 .distinct()
@@ -97,6 +109,18 @@ def refresh_cleaned(
         append_version(figures, tables.kpis, batch_id, run_id)
 
 
+def clean_counts(counts: DataFrame) -> DataFrame:
+    """The counted rows that outlier fences and exclusions leave; each stands for ``n`` equal rows."""
+    by, value = [BUCKET, COUNTRY], F.col(MEASURE)
+    quartiles = counts.groupBy(*by).agg(
+        F.coalesce(F.sum(F.when(value.isNotNull(), F.col("n"))), F.lit(0)).alias("n_values"),
+        F.percentile(value, F.array(F.lit(0.25), F.lit(0.75)), F.col("n")).alias("_q"),
+    )
+    fences = fences_of_quartiles(quartiles, by, FENCE_K, FENCE_MIN_VALUES)
+    kept = with_fence_reason(counts, fences, by, MEASURE).filter("reason IS NULL")
+    return apply_exclusions(kept.select(*by, "job_title", MEASURE, "n"))
+
+
 def kpis_from_summaries(values: DataFrame | None, keys: DataFrame | None, spark: SparkSession) -> DataFrame:
     """The seven headline figures from per-bucket value counts and distinct keys."""
     if values is None:
@@ -123,16 +147,19 @@ def start_clean_salaries(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, rules: KeywordRules,
     max_files: int | None = None, available_now: bool = True,
     n_buckets: int = DEFAULT_BUCKETS, with_kpis: bool = False, country_codes: DataFrame | None = None,
+    with_rows: bool = True,
 ) -> StreamingQuery:
     """Maintain the cleaned rows under ``out_dir`` as responses arrive in ``source``.
 
     ``with_kpis`` adds the headline figures, ``country_codes`` the world map.
+    Without ``with_rows`` only these are kept, from counts of equal salaries; no
+    row is stored. Don't change it for a stream that has already started.
     """
     tables = CleaningTables(out_dir)
     run_id = new_run_id()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        refresh_cleaned(batch, batch_id, run_id, tables, rules, n_buckets, with_kpis, country_codes)
+        refresh_cleaned(batch, batch_id, run_id, tables, rules, n_buckets, with_kpis, country_codes, with_rows)
 
     writer = response_stream(spark, source, max_files).writeStream.foreachBatch(refresh)
     return start_query(writer, checkpoint, available_now)
