@@ -1,6 +1,10 @@
-"""Exact token counts, also of texts too large to encode at once.
+"""Exact token counts, with equal pieces of text encoded once.
 
-An encoding needs many times the memory of its text, so a huge text is encoded
+A text is cut where the tokenizer surely begins a new word, and words are merged
+each for itself, so the counts of the pieces add up to that of the text. Most
+pieces occur many times, and only different ones are encoded.
+
+An encoding needs many times the memory of its text, so a huge piece is encoded
 in overlapping chunks. Their counts are spliced where two chunks agree.
 
 Why that is exact: the tokenizer splits a text into words from left to right. It
@@ -14,11 +18,13 @@ overlap.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +38,45 @@ CHUNK = 32_768
 OVERLAP = 256
 # The tokenizer looks no further ahead than this, special strings aside.
 LOOK_AHEAD = 8
+# Bytes of text whose pieces are compared at once, and pieces whose counts a task remembers.
+SLICE_BYTES = 1 << 23
+MAX_KNOWN = 500_000
+
+_BYTES = np.arange(256)
+_ASCII = _BYTES < 0x80
+_DIGIT = (_BYTES >= 0x30) & (_BYTES <= 0x39)
+_LETTER = ((_BYTES | 0x20) >= 0x61) & ((_BYTES | 0x20) <= 0x7A) & _ASCII
+# Bytes that begin a character other than white space. Some characters outside
+# ASCII that begin with one of the last four bytes are white space.
+_VISIBLE = (_BYTES > 0x20) & (_BYTES != 0x7F) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def splits_words(tokenizer_json: str) -> bool:
+    """Whether the tokenizer splits texts by the rule that :func:`pieces` relies on."""
+    rule = json.loads(tokenizer_json)
+    split = rule.get("pre_tokenizer") or {}
+    by_bytes = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+    return bool(by_bytes) and not rule.get("normalizer")
+
+
+def pieces(texts: pa.Array, whole: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of the texts, and how many pieces lie before each text.
+
+    A word begins behind the last letter or digit of a run, and at a space before
+    a visible character. Texts marked in ``whole`` are one piece.
+    """
+    data, offsets = text_bytes(texts)
+    last, here = data[:-1], data[1:]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = _ASCII[here] & ((_LETTER[last] & ~_LETTER[here]) | (_DIGIT[last] & ~_DIGIT[here]))
+    begins[:-2] |= (last == 0x20) & _VISIBLE[here]
+    for k in np.flatnonzero(whole):
+        begins[offsets[k] : offsets[k + 1]] = False
+    begins[offsets] = True
+    at = np.flatnonzero(begins)
+    buffers = [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)]
+    found = pa.Array.from_buffers(pa.large_string(), len(at) - 1, buffers)
+    return found, np.searchsorted(at, offsets)
 
 
 def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
@@ -66,6 +111,8 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVE
 
 
 def _counts(tokenizer_json: str):
+    by_words = splits_words(tokenizer_json)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark fills the cores
         from tokenizers import Tokenizer
@@ -73,17 +120,31 @@ def _counts(tokenizer_json: str):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in slices(batches, "text"):
-            texts = [x or "" for x in batch.column("text").to_pylist()]
-            n = np.zeros(len(texts), np.int64)
-            short = [k for k, x in enumerate(texts) if len(x) <= CHUNK]
-            found = tokenizer.encode_batch_fast([texts[k] for k in short], add_special_tokens=False)
-            n[short] = [len(x) for x in found]
-            for k in set(range(len(texts))) - set(short):
-                n[k] = count_in_chunks(tokenizer, texts[k])
-            n_bytes = np.diff(text_bytes(batch.column("text"))[1])
+        special = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
+        known: dict[str, int] = {}
+
+        def learn(new: list[str]) -> None:
+            short = [x for x in new if len(x) <= CHUNK]
+            found = tokenizer.encode_batch_fast(short, add_special_tokens=False)
+            known.update(zip(short, map(len, found)))
+            known.update((x, count_in_chunks(tokenizer, x)) for x in new if len(x) > CHUNK)
+
+        for batch in slices(batches, "text", SLICE_BYTES):
+            texts = pc.fill_null(batch.column("text"), "")
+            whole = np.full(len(texts), not by_words)
+            for content in special:
+                whole |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
+            found, first = pieces(texts, whole)
+            coded = found.dictionary_encode()
+            different = coded.dictionary.to_pylist()
+            if len(known) > MAX_KNOWN:
+                known.clear()
+            learn([x for x in different if x not in known])
+            n = np.array([known[x] for x in different], np.int64)[coded.indices.to_numpy()]
+            up_to = np.concatenate([[0], np.cumsum(n)])
+            n_bytes = np.diff(text_bytes(texts)[1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_bytes), pa.array(n)],
+                [batch.column("doc_id"), pa.array(n_bytes), pa.array(np.diff(up_to[first]))],
                 names=["doc_id", "n_bytes", "n_tokens"],
             )
 

@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -41,6 +42,29 @@ def test_long_runs(tokenizer, text):
     assert tokens.count_in_chunks(tokenizer, text, 1_000, 50) == whole(tokenizer, text)
 
 
+def test_equal_pieces_are_encoded_once(path, tokenizer, monkeypatch):
+    random_ = random.Random(5)
+    spaces = ["\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\r\n", "слово", " ²", "_", "-"]
+    texts = ["".join(random_.choices(PIECES + spaces, k=random_.randrange(60))) for _ in range(2_000)]
+    with open(path, encoding="utf-8") as file:
+        count = tokens._counts(file.read())
+    encoded = []
+
+    class Watched:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr("tokenizers.Tokenizer.from_str", lambda _: Watched(), raising=False)
+    batch = pa.record_batch({"doc_id": range(4_000), "text": [*texts, *["The same words, again. "] * 2_000]})
+    found = pa.Table.from_batches(count(iter([batch])))["n_tokens"].to_pylist()
+    assert found == [whole(tokenizer, x) for x in batch["text"].to_pylist()]
+    assert len(encoded) == len(set(encoded)) and "The same words, again. " not in encoded
+
+
 def test_every_row_is_counted(spark, path, tokenizer):
     long = " ".join(random.Random(1).choices(PIECES, k=20_000))
     texts = [(1, "Hello world"), (2, None), (3, ""), (3, ""), (None, "é<|endoftext|>"), (5, long), (1, "Hello world")]
