@@ -77,13 +77,19 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
 
     ``headers`` (from :func:`upload_headers`) defaults to the headers found in
     ``lines``; lines of uploads without a header are left out.
+
+    Parsing takes far longer than reading, so the lines are dealt over all tasks.
     """
     if headers is None:
         headers = upload_headers(lines)
     parsed_headers = headers.select(
         "upload_id", "header_no", split_fields(F.col("header_line")).alias("header")
     )
-    data = lines.join(parsed_headers, "upload_id").filter(
+    spark = lines.sparkSession
+    # A fixed number, since few bytes of text would else be merged into few tasks.
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = lines.select(*LINE_COLUMNS).repartition(n_tasks, "upload_id", "line_no")
+    data = dealt.join(parsed_headers, "upload_id").filter(
         (F.col("line_no") != F.col("header_no")) & ~F.col("line").rlike(BLANK_PATTERN)
     )
     data = data.withColumn("_fields", split_fields(F.col("line")))
@@ -99,7 +105,9 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     reason = F.when(
         F.size(F.col("_fields")) != F.size(F.col("header")), F.lit("field_count")
     ).when(first_bad.isNotNull(), F.concat(F.lit("bad_value:"), first_bad["name"]))
-    return data.select(*out, reason.alias("reason"))
+    # Filters on the result stop at a generator. Pushed further, they would parse
+    # a line again for each column that they test.
+    return data.select(*out, reason.alias("reason")).select(F.inline(F.array(F.struct("*"))))
 
 
 def good_rows(classified: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paysight.session import written
 from paysight.sources.uploads import LINE_COLUMNS, classify_lines, good_rows, quarantine
 from paysight.streaming.responses import start_query
 from paysight.streaming.sources import UPLOAD_LINES_SCHEMA, upload_line_stream
@@ -74,7 +75,8 @@ def refresh_uploads(batch: DataFrame, batch_id: int, run_id: str, tables: Upload
     )
     append_version(finished, tables.headers, batch_id, run_id)
     headers = _headers(spark, tables.headers, batch_id)
-    classified = classify_lines(lines, headers)
+    # Written, so that both tables below come from one parse.
+    classified = written(classify_lines(lines, headers), "parsed-lines")
     append_version(good_rows(classified), tables.landing, batch_id, run_id)
     append_version(quarantine(classified), tables.quarantine, batch_id, run_id)
     append_version(lines.join(headers.select("upload_id"), "upload_id", "left_anti"), tables.pending, batch_id, run_id)

@@ -1,6 +1,7 @@
 """Parsing uploaded CSV lines, refusing bad ones, and merging new versions."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -99,3 +100,13 @@ def test_quoted_empty_fields_are_null(spark):
     row = good.first()
     assert (row.work_year, row.job_title, row.salary_in_usd, row.salary) == (None, None, None, 100)
     assert bad.count() == 0
+
+
+def test_lines_are_parsed_once_by_all_tasks(spark):
+    """A filter on the reason doesn't repeat the parse, and one file of lines keeps all tasks busy."""
+    refused = parse_uploads(lines_df(spark).coalesce(1))[1]
+    plan = refused._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the header, once for the line.
+    assert plan.count("regexp_extract_all") == 2
+    dealt = re.search(r"RepartitionByExpression \[upload_id.*\], ([0-9]+)", plan)
+    assert int(dealt[1]) >= spark.sparkContext.defaultParallelism
