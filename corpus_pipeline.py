@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.llm import duplicates, language, leaks, mixing, personal
-from paysight.llm.storage import numbered, stored
+from paysight.llm.storage import numbered, stored, stored_alone
 from paysight.sources.tables import read_table
 
 # Near copies share this percentage of their runs of so many words.
@@ -36,7 +36,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     """
     rows = numbered(docs, "rows")
     texts = rows.select(F.col("row").alias("doc_id"), "document.text")
-    groups = duplicates.near_duplicates(texts, COPY_WORDS, COPY_PERCENT)
+    # Tables of shingles are gone before whole documents are shuffled.
+    groups = stored_alone(lambda: duplicates.near_duplicates(texts, COPY_WORDS, COPY_PERCENT), "copies")
     groups = groups.withColumnRenamed("doc_id", "row")
     ids = rows.select("row", "document.doc_id", F.xxhash64("document.text").alias("code"))
     wordless = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "code"))
