@@ -6,8 +6,8 @@ at sign, long numbers, long mixed tokens. Boosted trees judge those by their
 format and by the text before them. The trees learn from the spans themselves:
 one with the format of personal data, or named as such by the words before it,
 is an example, the others are counterexamples.
-A span is redacted from the score at which nearly all examples of a held-out
-part are right.
+A span is redacted from the score at which nearly all accepted spans are right,
+when trees judge documents they didn't learn from.
 
 Matches are surrounded by a control character and the text is split there, so
 the lengths of the parts give all positions in one pass.
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,30 +223,39 @@ def _nodes(node):
     return split.featureIndex(), split.threshold(), _nodes(node.leftChild()), _nodes(node.rightChild())
 
 
+def _fitted(rows: DataFrame, seed: int) -> GBTClassificationModel:
+    trees = GBTClassifier(featuresCol="vector", labelCol="example", weightCol="n", maxIter=10, maxDepth=3, seed=seed)
+    return trees.fit(rows)
+
+
 def span_model(docs: DataFrame, precision: float = PRECISION, seed: int = 0) -> Trees:
     """Fit the trees on the proposed spans of all documents.
 
-    Spans with equal features count as one row with a weight, so the rows grow
-    with the different formats and not with the texts. Without examples of both
-    kinds no proposed span is accepted.
+    The threshold comes from all documents too: each half is scored by trees that
+    learned from the other half. Spans with equal features count as one row with a
+    weight, so the rows grow with the different formats and not with the texts.
+    Without examples of both kinds no proposed span is accepted.
     """
-    late = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(4)) == 0).alias("late")
-    spans = docs.select(late, F.explode(loose_spans(_clean("text"))).alias("span"))
-    spans = spans.select("late", "span.features", _is_example(F.col("span")).cast("double").alias("example"))
-    key = ["features", "example", "late"]
+    half = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2)).alias("half")
+    spans = docs.select(half, F.explode(loose_spans(_clean("text"))).alias("span"))
+    spans = spans.select("half", "span.features", _is_example(F.col("span")).cast("double").alias("example"))
+    key = ["features", "example", "half"]
     rows = spans.groupBy(*key).agg(F.count("*").cast("double").alias("n")).sortWithinPartitions(*key)
-    rows = stored(rows.select(array_to_vector("features").alias("vector"), "example", "late", "n"), "spans")
-    if rows.filter("NOT late").agg(F.count_distinct("example")).first()[0] < 2:
+    rows = stored(rows.select(array_to_vector("features").alias("vector"), "example", "half", "n"), "spans")
+    kinds = rows.groupBy("half").agg(F.collect_set("example").alias("kinds")).collect()
+    if len({kind for r in kinds for kind in r.kinds}) < 2:
         return Trees([], [], 2.0)
-    model = GBTClassifier(
-        featuresCol="vector", labelCol="example", weightCol="n", maxIter=10, maxDepth=3, seed=seed
-    )
-    model = model.fit(rows.filter("NOT late"))
+    model = _fitted(rows, seed)
     score = F.floor(vector_to_array("probability")[1] * 100) / 100
-    scored = model.transform(rows.filter("late")).groupBy(score.alias("score"))
-    counts = scored.agg(F.sum(F.col("example") * F.col("n")), F.sum("n")).orderBy(F.desc("score")).collect()
+    scored = []
+    for one, other in ((0, 1), (1, 0)):
+        # A half without examples of both kinds can't teach; all rows do then.
+        able = any(r.half == other and len(r.kinds) == 2 for r in kinds)
+        judge = _fitted(rows.filter(F.col("half") == other), seed) if able else model
+        scored.append(judge.transform(rows.filter(F.col("half") == one)).select(score.alias("score"), "example", "n"))
+    counts = scored[0].union(scored[1]).groupBy("score").agg(F.sum(F.col("example") * F.col("n")), F.sum("n"))
     threshold, right, total = 2.0, 0.0, 0
-    for low, examples, n in counts:  # at most 101 rows
+    for low, examples, n in counts.orderBy(F.desc("score")).collect():  # at most 101 rows
         right, total = right + examples, total + n
         if right >= precision * total:
             threshold = float(low)
