@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from paysight.llm import mixing
+from paysight.session import checkpoint_dir
 
 WORDS = [f"w{i}" for i in range(400)]
 DOCS = "doc_id bigint, text string, lang string, source string"
@@ -23,6 +25,15 @@ def test_a_copy_with_a_fifth_more_text_goes(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_tables_of_shingles_are_gone_before_documents_are_joined(spark):
+    shared = Path(checkpoint_dir(spark))
+    before = {p.name for p in shared.glob("*")}
+    rows = [(1, prose(1, 100), "xx", "s"), (2, prose(1, 100), "xx", "s")]
+    corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "")
+    left = {p.name.partition("-")[0] for p in shared.glob("*-*") if p.name not in before}
+    assert left == {"rows", "copies"}
+
+
 def test_texts_stay_where_no_language_is_labelled(spark):
     rows = [(1, "clean text", None, "s"), (2, None, None, "s"), (3, "12 34", None, "s"), (4, "жук", None, "s")]
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCS), "")
